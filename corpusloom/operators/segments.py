@@ -60,15 +60,13 @@ def canonical_segments(token_files: DataFrame) -> DataFrame:
                          F.size("ids").cast("long").alias("n_ids"), "ids")
 
 
-def chunk_stream(segments: DataFrame, size: int, group: Sequence[str] = ("file_name",), ids_col: str = "ids",
-                 start_col: str = "start", chunk_col: str = "chunk") -> DataFrame:
-    """Cut each group's stream into chunks of ``size`` ids, ignoring segment boundaries.
+def split_at_grid(segments: DataFrame, size: int, group: Sequence[str] = ("file_name",), ids_col: str = "ids",
+                  start_col: str = "start", chunk_col: str = "chunk") -> DataFrame:
+    """Slice every segment at the grid ``k * size`` of its stream: ``group..., chunk, at, piece``.
 
-    ``segments`` must carry exact offsets in ``start_col`` (see
-    :func:`stream_offsets`). Each segment is sliced at the global grid
-    ``k * size``; the pieces of a chunk are gathered and joined in offset
-    order. A chunk holds at most ``size`` ids, so no group is unbounded. The
-    short last chunk is kept; empty chunks never appear.
+    ``segments`` must carry exact offsets in ``start_col``. Rows stay
+    pieces of segments, never whole chunks, so writers can append them in
+    ``at`` order without building a chunk in memory.
     """
     if size <= 0:
         raise ValueError("chunk size must be positive")
@@ -82,11 +80,25 @@ def chunk_stream(segments: DataFrame, size: int, group: Sequence[str] = ("file_n
                                                           F.floor((F.col("_s") + F.col("_l") - 1) / n).cast("long")))))
     lo = F.greatest(F.col("_s"), F.col(chunk_col) * n)
     hi = F.least(F.col("_s") + F.col("_l"), (F.col(chunk_col) + 1) * n)
-    pieces = pieces.select(*g, chunk_col, F.struct(lo.alias("at"),
-                                                    F.slice("_ids", (lo - F.col("_s") + 1).cast("int"),
-                                                            (hi - lo).cast("int")).alias("piece")).alias("_p"))
-    joined = pieces.groupBy(*g, chunk_col).agg(F.array_sort(F.collect_list("_p")).alias("_ps"))
-    return joined.select(*g, chunk_col, (F.col(chunk_col) * n).alias("start"),
+    piece = F.slice("_ids", (lo - F.col("_s") + 1).cast("int"), (hi - lo).cast("int"))
+    return pieces.select(*g, chunk_col, lo.alias("at"), piece.alias("piece"))
+
+
+def chunk_stream(segments: DataFrame, size: int, group: Sequence[str] = ("file_name",), ids_col: str = "ids",
+                 start_col: str = "start", chunk_col: str = "chunk") -> DataFrame:
+    """Cut each group's stream into chunks of ``size`` ids, ignoring segment boundaries.
+
+    ``segments`` must carry exact offsets in ``start_col`` (see
+    :func:`stream_offsets`). The pieces of a chunk (:func:`split_at_grid`)
+    are gathered and joined in offset order. A chunk holds at most ``size``
+    ids, so no group is unbounded. The short last chunk is kept; empty
+    chunks never appear.
+    """
+    g = list(group)
+    pieces = split_at_grid(segments, size, group, ids_col, start_col, chunk_col)
+    joined = pieces.groupBy(*g, chunk_col).agg(
+        F.array_sort(F.collect_list(F.struct("at", "piece"))).alias("_ps"))
+    return joined.select(*g, chunk_col, (F.col(chunk_col) * F.lit(size).cast("long")).alias("start"),
                          F.flatten(F.transform("_ps", lambda p: p["piece"])).alias(ids_col))
 
 

@@ -22,14 +22,15 @@ def full_vocab(specs: DataFrame) -> DataFrame:
 
 
 def token_counts(token_files: DataFrame, specs: DataFrame) -> DataFrame:
-    """Per file: clean segments, tokens and end-of-sequence ids."""
+    """Per file: clean segments, tokens and end-of-sequence ids (each segment's tokenizer's EOS)."""
     clean = clean_segments(token_files).join(full_vocab(specs).select("tokenizer", "eos_id"), "tokenizer", "left")
     per_seg = clean.select("file_name", "tokenizer", F.size("ids").alias("_n"),
                            count_where("ids", lambda x: x == F.col("eos_id")).alias("_e"))
-    return per_seg.groupBy("file_name", "tokenizer").agg(
+    return per_seg.groupBy("file_name").agg(
+        F.min("tokenizer").alias("tokenizer"),
         F.count(F.lit(1)).alias("n_segments"),
         F.sum("_n").cast("long").alias("n_tokens"),
-        F.sum("_e").cast("long").alias("n_eos"))
+        F.coalesce(F.sum("_e"), F.lit(0)).cast("long").alias("n_eos"))
 
 
 def validate_ids(token_files: DataFrame, specs: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def validate_ids(token_files: DataFrame, specs: DataFrame) -> DataFrame:
         count_where("ids", lambda x: x >= F.col("full_vocab")).alias("_oov"),
         count_where("ids", lambda x: x > INT16_MAX).alias("_o16"),
         count_where("ids", lambda x: x > UINT16_MAX).alias("_ou16"))
-    per = per_seg.groupBy("file_name", "tokenizer").agg(
+    per = per_seg.groupBy("file_name").agg(
+        F.min("tokenizer").alias("tokenizer"),
         F.max("_max").alias("max_id"), F.sum("_neg").cast("long").alias("n_negative"),
         F.sum("_oov").cast("long").alias("n_out_of_vocab"), F.sum("_o16").cast("long").alias("n_over_int16"),
         F.sum("_ou16").alias("_ou16"))
@@ -53,16 +55,15 @@ def validate_ids(token_files: DataFrame, specs: DataFrame) -> DataFrame:
 
 def cast_report(token_files: DataFrame, specs: DataFrame) -> DataFrame:
     """Per file: the narrowest id type its tokenizer needs, the stored type, and whether ids fit."""
-    j = token_files.join(full_vocab(specs).select("tokenizer", "full_vocab"), "tokenizer", "left")
+    per = token_files.groupBy("file_name").agg(
+        F.min("tokenizer").alias("tokenizer"), F.min("dtype").alias("stored_dtype"),
+        F.max(F.array_max("ids")).alias("_max"), F.min(F.array_min("ids")).alias("_min"))
+    j = per.join(full_vocab(specs).select("tokenizer", "full_vocab"), "tokenizer", "left")
     chosen = narrow_dtype(F.col("full_vocab"))
-    in_range = F.when(chosen == "uint16", F.forall("ids", lambda x: (x >= 0) & (x <= UINT16_MAX))).otherwise(
-        F.lit(True))
-    per = j.groupBy("file_name").agg(
-        F.min("tokenizer").alias("tokenizer"), F.min("full_vocab").alias("full_vocab"),
-        F.min(chosen).alias("chosen_dtype"), F.min("dtype").alias("stored_dtype"),
-        F.min(in_range).alias("fits"))
-    return per.select("file_name", "tokenizer", F.col("full_vocab").cast("int"), "chosen_dtype", "stored_dtype",
-                      (F.col("chosen_dtype") == F.col("stored_dtype")).alias("matches"), "fits")
+    fits = F.when(chosen == "uint16", F.coalesce((F.col("_min") >= 0) & (F.col("_max") <= UINT16_MAX),
+                                                 F.lit(True))).otherwise(F.lit(True))
+    return j.select("file_name", "tokenizer", F.col("full_vocab").cast("int"), chosen.alias("chosen_dtype"),
+                    "stored_dtype", (chosen == F.col("stored_dtype")).alias("matches"), fits.alias("fits"))
 
 
 def integrity(token_files: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def integrity(token_files: DataFrame) -> DataFrame:
     per_walk = walked.groupBy("file_name").agg(
         F.count_if(F.col("start") > F.col("_expected")).alias("n_gaps"),
         F.count_if(F.col("start") < F.col("_expected")).alias("n_overlaps"),
-        F.max("_end").alias("total"))
+        F.max(F.struct("start", "_end"))["_end"].alias("total"))
 
     out = (per_file_raw.join(n_distinct, "file_name", "left").join(conflicts, "file_name", "left")
            .join(per_walk, "file_name", "left"))
