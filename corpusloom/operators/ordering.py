@@ -60,38 +60,20 @@ def width_bucket(value: str | Column, width: int) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
-def boundary_bucket(value: str | Column, bounds: Sequence[float]) -> Column:
-    """Bucket index of ``value`` among sorted ``bounds`` as a balanced CASE tree.
+def range_bucket(df: DataFrame, value: str, n_buckets: int = 4096) -> Column:
+    """Bucket for any numeric order column: ``n_buckets`` equal-width ranges between its min and max.
 
-    Index i means bounds[i-1] <= value < bounds[i]. The tree has depth
-    log2(len(bounds)), stays inside generated code and is monotone in value.
+    One small aggregate finds the range; the bucket is then plain arithmetic,
+    monotone in the value, so every branch of the plan sees the same buckets.
+    Positions stay exact however the values cluster; clustering only affects
+    how evenly the buckets fill.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    bounds = sorted(set(bounds))
-
-    def tree(lo: int, hi: int) -> Column:
-        # indices lo..hi are possible; bounds[lo..hi-1] separate them
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), tree(lo, mid - 1)).otherwise(tree(mid, hi))
-
-    return tree(0, len(bounds)).cast("int")
-
-
-def quantile_bucket(df: DataFrame, value: str, n_buckets: int = 1024, accuracy: int = 10000) -> Column:
-    """Balanced bucket for any numeric order column, from approximate quantiles.
-
-    One small aggregate computes ``n_buckets - 1`` boundaries; they become
-    literals, so every branch of the plan sees the same buckets. Positions
-    stay exact whatever the boundaries are; they only decide balance.
-    """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("q")).first()
-    bounds = [b for b in (row["q"] or []) if b is not None]
-    if not bounds:
-        return F.lit(0)
-    return boundary_bucket(F.col(value).cast("double"), bounds)
+    row = df.agg(F.min(F.col(value)).alias("lo"), F.max(F.col(value)).alias("hi")).first()
+    lo, hi = row["lo"], row["hi"]
+    if lo is None:
+        return F.lit(0).cast("long")
+    width = max(1, -(-(int(hi) - int(lo) + 1) // n_buckets))
+    return F.floor((F.col(value) - F.lit(int(lo))) / F.lit(width)).cast("long")
 
 
 def prefix_scan(
@@ -159,7 +141,7 @@ def seeded_shuffle(df: DataFrame, id_col: str, seed: int, tag: str = "split", pa
 
 
 def rank_by(df: DataFrame, order_col: str, partition_by: Sequence[str] = (), pos: str = "pos",
-            n_buckets: int = 1024) -> DataFrame:
-    """Exact 0-based rank of a numeric ``order_col`` (unique within ``partition_by``)."""
-    bucket = quantile_bucket(df, order_col, n_buckets)
+            n_buckets: int = 4096) -> DataFrame:
+    """Exact 0-based rank of an integer ``order_col`` (unique within ``partition_by``)."""
+    bucket = range_bucket(df, order_col, n_buckets)
     return prefix_scan(df, [order_col], bucket, partition_by, pos=pos)
