@@ -58,3 +58,19 @@ def line_record(line: str | Column, field: str = "text") -> Column:
               .otherwise(F.lit(OK)))
     text = F.when(status == F.lit(OK), F.variant_get(v, path, "string"))
     return F.struct(status.alias("status"), text.alias("text"))
+
+
+def object_text(line: str | Column, field: str = "text") -> Column:
+    """Lenient reading of one line: struct ``(kind, text)``.
+
+    ``kind`` is ``blank``, ``object`` or ``unparsed`` (not JSON, or JSON
+    that is not an object). For objects, ``text`` is the field's value as a
+    string (numbers as their digits), null when missing or null.
+    """
+    clean = drop_one_cr(line)
+    v = F.try_parse_json(clean)
+    kind = (F.when(clean.rlike(r"^\s*$"), F.lit("blank"))
+            .when(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<"), F.lit("object"))
+            .otherwise(F.lit("unparsed")))
+    text = F.when(kind == "object", F.variant_get(v, f"$.{field}", "string"))
+    return F.struct(kind.alias("kind"), text.alias("text"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusloom.operators import sampling, shards
-from corpusloom.session import read_table
+from corpusloom.session import fresh_dir, read_table
+from corpusloom.sources import jsonl
 
 # Line status in DuckDB's JSON functions (see corpusloom.functions.jsonline).
 CLASSIFIED_LINES_SQL = r"""
@@ -116,3 +117,30 @@ def sample_exact(spark: SparkSession, root: str) -> DataFrame:
     """An exact, repeatable 1-in-20 sample (seed 0) of the shards that hold lines, in draw order."""
     per_shard = _lines(spark, root).groupBy("shard").agg(F.count(F.lit(1)).alias("n_lines"))
     return sampling.sample_exact(per_shard, "shard", one_in=20, seed=0).select("shard", "pos", "n_lines")
+
+
+WRITE_JSONL_SHARDS_SQL = f"""
+SELECT shard, replace(shard, '.jsonl.zst', '.jsonl') AS file_name, count(*) AS n_records,
+       min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM ({EXTRACT_TEXT_SHARDS_SQL}) GROUP BY shard
+"""
+
+
+def extract_text_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Whole extraction: text-only JSON lines per shard in line order, bad lines quarantined, counts reported.
+
+    Writes ``records/<shard>.jsonl`` (one per shard with kept rows),
+    ``quarantine/`` (bad lines with their reason) and ``report/`` (per
+    shard kept, blank and quarantined counts) under a fresh folder, and
+    returns the kept records.
+    """
+    lines = _lines(spark, root)
+    out = fresh_dir(spark, "extract-text")
+    records = jsonl.extract_shards(lines, out)
+    return records
+
+
+def write_jsonl_shards(spark: SparkSession, root: str, compression: str = "none") -> DataFrame:
+    """Text records written back as one JSON-lines file per source shard, in line order."""
+    records = shards.text_records(_lines(spark, root))
+    return jsonl.write_jsonl_shards(records, fresh_dir(spark, "jsonl-shards"), compression=compression)

@@ -112,6 +112,23 @@ SELECT file_name, p // 2048 AS chunk, (p // 2048) * 2048 AS start, list(id::SMAL
 FROM t WHERE file_name IN (SELECT file_name FROM ok) GROUP BY file_name, p // 2048
 """
 
+# Binary shards of 1,048,576 tokens: size and SHA-256 of each shard's little-endian bytes.
+WRITE_TOKEN_BIN_SQL = f"""
+WITH t AS (SELECT file_name, p, id, min(dtype) OVER (PARTITION BY file_name) AS dtype FROM (
+             SELECT file_name, dtype, off + generate_subscripts(ids, 1) - 1 AS p, unnest(ids) AS id
+             FROM ({CLEAN_SEGMENTS_SQL}))),
+h AS (SELECT file_name, p // 1048576 AS shard, dtype, p,
+             CASE WHEN dtype = 'int32'
+                  THEN lpad(lower(hex(id & 255)), 2, '0') || lpad(lower(hex((id >> 8) & 255)), 2, '0')
+                       || lpad(lower(hex((id >> 16) & 255)), 2, '0') || lpad(lower(hex((id >> 24) & 255)), 2, '0')
+                  ELSE lpad(lower(hex(id & 255)), 2, '0') || lpad(lower(hex((id >> 8) & 255)), 2, '0') END AS le
+      FROM t)
+SELECT file_name, shard, shard * 1048576 AS start, count(*) AS n_tokens,
+       (count(*) * CASE WHEN min(dtype) = 'int32' THEN 4 ELSE 2 END)::BIGINT AS n_bytes,
+       sha256(unhex(string_agg(le, '' ORDER BY p))) AS sha256
+FROM h GROUP BY file_name, shard
+"""
+
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "token_files")

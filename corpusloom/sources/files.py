@@ -6,7 +6,7 @@ an id array). Rows arrive repartitioned by name and sorted by position, so
 one task writes each file front to back. A file is written under a hidden,
 attempt-unique name and renamed into place only when complete, so retried or
 speculative tasks never expose half a file. When all tasks have succeeded,
-the driver writes ``_files.jsonl`` listing every file with its size and
+the driver writes ``manifest.jsonl`` listing every file with its size and
 SHA-256, last.
 
 Payloads:
@@ -18,7 +18,7 @@ Payloads:
 
 ``compression=zstd`` compresses whole files (one zstd frame per file).
 
-Reading (format ``corpusloom_tokens``): given the ``_files.jsonl`` of an id
+Reading (format ``corpusloom_tokens``): given the ``manifest.jsonl`` of an id
 export, each Spark partition reads a range of the original stream with
 seek-and-read, never a whole file, and yields fixed-size segments as Arrow
 batches.
@@ -42,7 +42,7 @@ from pyspark.sql.types import StructType
 
 from corpusloom.session import ship_package
 
-MANIFEST_NAME = "_files.jsonl"
+MANIFEST_NAME = "manifest.jsonl"
 
 # Little-endian NumPy type codes of the stored id types.
 DTYPE_CODES = {"uint16": "<u2", "int16": "<i2", "int32": "<i4"}
@@ -301,7 +301,7 @@ def write_files(df: DataFrame, path: str, order_col: str, payload: str = "text",
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The ``_files.jsonl`` of a finished write."""
+    """The ``manifest.jsonl`` of a finished write."""
     schema = ("name string, dtype string, n_items bigint, data_bytes bigint, header_bytes bigint, "
               "file_bytes bigint, data_sha256 string")
     return spark.read.schema(schema).json(os.path.join(path, MANIFEST_NAME))
@@ -312,3 +312,11 @@ def write_named_text_files(df: DataFrame, out_dir: str, name_col: str, order_col
     """Write one text file per ``name_col`` value, its ``line_col`` lines in ``order_col`` order."""
     rows = df.select(F.col(name_col).alias("name"), F.col(line_col).alias("data"), F.col(order_col).alias("_o"))
     return write_files(rows, out_dir, "_o", payload="text", compression=compression)
+
+
+def read_token_export(spark: SparkSession, folder: str, segment_tokens: int = 65536,
+                      partition_tokens: int = 1 << 24) -> DataFrame:
+    """Read an id export back as ``file_name, start, ids`` segments of ``segment_tokens``, by ranges."""
+    register(spark)
+    return (spark.read.format(TokensDataSource.name()).option("manifest", os.path.join(folder, MANIFEST_NAME))
+            .option("segment_tokens", str(segment_tokens)).option("partition_tokens", str(partition_tokens)).load())
