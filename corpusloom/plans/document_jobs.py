@@ -212,10 +212,10 @@ def concat_tokens(spark: SparkSession, root: str, batch_docs: int = BATCH_DOCS)
     """Ids of consecutive batches of 1,000 documents joined in order, with each batch's offsets."""
     docs = _documents(spark, root).select("doc_id", "text")
     ranked = rank_by(docs, "doc_id", pos="pos")
-    batched = (ranked.select((F.floor(F.col("pos") / batch_docs)).cast("long").alias("batch"), "pos",
-                             byte_encode("text", add_eos=True).alias("ids"))
-               .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("pos", "ids"))).alias("_d"))
-               .select("batch", F.flatten(F.transform("_d", lambda d: d["ids"])).alias("input_ids"))
+    batched = (ranked.select((F.floor(F.col("pos") / batch_docs)).cast("long").alias("batch"), "pos", "text")
+               .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("_d"))
+               .select("batch", tokens.byte_encode_joined(F.transform("_d", lambda d: d["text"]))
+                       .alias("input_ids"))
                .withColumn("len", F.size("input_ids").cast("long")))
     placed = prefix_scan(batched, ["batch"], width_bucket("batch", 4096), (), pos=None, sum_of="len",
                          start="start")
