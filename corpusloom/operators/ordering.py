@@ -118,7 +118,12 @@ def prefix_scan(
     if value is not None:
         running = inside.rowsBetween(Window.unboundedPreceding, -1)
         out = out.withColumn("_in_s", F.coalesce(F.sum("_val").over(running), F.lit(0)))
-    out = out.join(bases, [*pb, "_bkt"], "inner")
+    # null-safe on the group columns: a null group (no source, no split) is a group of its own
+    renamed = bases.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(pb)],
+                           *[c for c in bases.columns if c not in pb])
+    on = [out[c].eqNullSafe(renamed[f"_g{i}"]) for i, c in enumerate(pb)]
+    out = out.join(renamed.withColumnRenamed("_bkt", "_bkt_b"), [*on, out["_bkt"] == F.col("_bkt_b")], "inner")
+    out = out.drop(*[f"_g{i}" for i in range(len(pb))], "_bkt_b")
     if pos is not None:
         out = out.withColumn(pos, (F.col("_base_n") + F.col("_in_n")).cast("long"))
     if value is not None:

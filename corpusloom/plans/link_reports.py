@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusloom.operators import links
+from corpusloom.plans.shard_reports import CLASSIFIED_LINES_SQL
 from corpusloom.session import fresh_dir, read_table
 from corpusloom.sources.files import write_named_text_files
 
@@ -106,6 +107,20 @@ SELECT l.url, l.dest_name, l.n_listed, coalesce(a.n_attempts, 0) AS n_attempts,
 FROM l LEFT JOIN a USING (url)
 """
 
+SHARD_COVERAGE_REPORT_SQL = f"""
+WITH u AS (SELECT DISTINCT url, {_LAST3.format(u="url", sep="/")} AS shard FROM ({LINK_ROWS_SQL})),
+a AS (SELECT {_norm("url")} AS url, bool_or(status = 'ok') AS fetched FROM fetch_attempts GROUP BY 1),
+c AS (SELECT shard, count(*) AS n_lines, count(*) FILTER (WHERE status = 'ok') AS n_ok
+      FROM ({CLASSIFIED_LINES_SQL}) GROUP BY shard),
+j AS (SELECT u.url, u.shard, coalesce(a.fetched, false) AS fetched, coalesce(c.n_lines, 0) AS n_lines,
+             coalesce(c.n_ok, 0) AS n_ok
+      FROM u LEFT JOIN a USING (url) LEFT JOIN c USING (shard))
+SELECT url, shard, fetched, n_lines, n_ok,
+       CASE WHEN NOT fetched AND n_lines = 0 THEN 'missing' WHEN fetched AND n_lines = 0 THEN 'fetched_empty'
+            WHEN NOT fetched THEN 'unfetched_lines' ELSE 'ready' END AS state
+FROM j
+"""
+
 
 def _links(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "link_lines")
