@@ -22,10 +22,13 @@ PROCESSED_PREFIX = "processed_links"
 # Shard grid of the web corpus: 10 global shards x 10 local shards x 279 files.
 GRID_DIMS = (10, 10, 279)
 
-# The three path parts a shard URL ends with, with decimal GG, L and F.
-GLOBAL_PART = r"^global-shard_([0-9]+)_of_10$"
-LOCAL_PART = r"^local-shard_([0-9]+)_of_10$"
-FILE_PART = r"^shard_([0-9]+)_processed\.jsonl\.zst$"
+# The last three parts of a grid URL (global, local, file), anchored at the end of the URL.
+GRID_TAIL = r"(?:^|/)global-shard_([0-9]+)_of_10/local-shard_([0-9]+)_of_10/shard_([0-9]+)_processed\.jsonl\.zst\z"
+
+# One trailing download suffix; scheme://host, and everything after it.
+DOWNLOAD_SUFFIX_AT_END = r"\?download=true\z"
+SCHEME_HOST = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)"
+AFTER_SCHEME_HOST = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/]*)?(.*)\z"
 
 # Template of shard URLs: global from 1, padded to 2; local unpadded; file padded to 8.
 DEFAULT_URL_TEMPLATE = ("https://data.corpus-mirror.example/resolve/main/"
@@ -59,17 +62,17 @@ def last_field(line: str | Column) -> Column:
 
 def strip_download_suffix(url: str | Column) -> Column:
     """Remove one trailing ``?download=true``."""
-    url = _c(url)
-    n = len(DOWNLOAD_SUFFIX)
-    return F.when(url.endswith(F.lit(DOWNLOAD_SUFFIX)), F.left(url, F.length(url) - F.lit(n))).otherwise(url)
+    return F.regexp_replace(_c(url), DOWNLOAD_SUFFIX_AT_END, "")
 
 
 def normalize_url(url: str | Column) -> Column:
-    """Normalized URL: trimmed, scheme and host lower-cased, one download suffix removed."""
+    """Normalized URL: trimmed, scheme and host lower-cased, one download suffix removed.
+
+    Written so the input appears twice in the expression tree, however it
+    was itself built, which keeps generated code small inside aggregates.
+    """
     u = strip_download_suffix(trimmed(url))
-    # scheme://host is everything up to the first '/' after '://'
-    head = F.regexp_extract(u, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/]*)", 1)
-    return F.concat(F.lower(head), F.substring(u, F.length(head) + F.lit(1), F.length(u)))
+    return F.concat(F.lower(F.regexp_extract(u, SCHEME_HOST, 1)), F.regexp_extract(u, AFTER_SCHEME_HOST, 1))
 
 
 def path_parts(url: str | Column) -> Column:
@@ -102,12 +105,6 @@ def list_pair(list_file: str | Column) -> Column:
             .when(lf.startswith(plain), F.substring(lf, F.lit(len(plain) + 1), F.length(lf))))
 
 
-def _decimal(digits: Column) -> Column:
-    """Value of a decimal digit string as an int; null if empty or too large to matter."""
-    significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
-    return F.when((F.length(digits) > 0) & (F.length(significant) <= 9), significant.cast("int"))
-
-
 def grid_coordinates(url: str | Column) -> Column:
     """Struct ``(global_id, local_id, file_id, shard_id, valid)`` decoded from a URL.
 
@@ -116,22 +113,17 @@ def grid_coordinates(url: str | Column) -> Column:
     id is ``(GG - 1) * 2790 + L * 279 + F``. Off-grid or malformed URLs get
     null ids and ``valid = false``.
     """
-    parts = last_parts(url, 3)
-    enough = F.size(parts) == 3
-    g_s = F.regexp_extract(F.try_element_at(parts, F.lit(1)), GLOBAL_PART, 1)
-    l_s = F.regexp_extract(F.try_element_at(parts, F.lit(2)), LOCAL_PART, 1)
-    f_s = F.regexp_extract(F.try_element_at(parts, F.lit(3)), FILE_PART, 1)
+    u = _c(url)
+    g = F.nullif(F.regexp_extract(u, GRID_TAIL, 1), F.lit("")).try_cast("long")
+    l_ = F.nullif(F.regexp_extract(u, GRID_TAIL, 2), F.lit("")).try_cast("long")
+    f = F.nullif(F.regexp_extract(u, GRID_TAIL, 3), F.lit("")).try_cast("long")
     n_g, n_l, n_f = GRID_DIMS
-    g, l_, f = _decimal(g_s), _decimal(l_s), _decimal(f_s)
-    valid = (enough & g.isNotNull() & l_.isNotNull() & f.isNotNull()
-             & g.between(1, n_g) & l_.between(0, n_l - 1) & f.between(0, n_f - 1))
-    valid = F.coalesce(valid, F.lit(False))
-    shard_id = ((g - 1).cast("long") * (n_l * n_f) + l_.cast("long") * n_f + f.cast("long"))
+    valid = F.coalesce(g.between(1, n_g) & l_.between(0, n_l - 1) & f.between(0, n_f - 1), F.lit(False))
     return F.struct(
-        F.when(valid, g).alias("global_id"),
-        F.when(valid, l_).alias("local_id"),
-        F.when(valid, f).alias("file_id"),
-        F.when(valid, shard_id).alias("shard_id"),
+        F.when(valid, g.cast("int")).alias("global_id"),
+        F.when(valid, l_.cast("int")).alias("local_id"),
+        F.when(valid, f.cast("int")).alias("file_id"),
+        F.when(valid, (g - 1) * (n_l * n_f) + l_ * n_f + f).alias("shard_id"),
         valid.alias("valid"),
     )
 
