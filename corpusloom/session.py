@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,28 @@ def build_session(master: str | None = None, app_name: str = "corpusloom", **con
     return builder.getOrCreate()
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, **conf: str) -> Iterator[None]:
+    """Set SQL settings for the jobs run inside the block, then restore the previous values."""
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Rows that hold whole documents' token arrays (a book is 10^5 ids) are read
+# row by row: the vectorized reader buffers 4,096 rows of a column per batch,
+# which for such rows can reach gigabytes in one task.
+LARGE_ARRAY_READ = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
