@@ -118,6 +118,14 @@ SELECT split, doc_id, pos, len,
 FROM e
 """
 
+SPLIT_TOKEN_TOTALS_SQL = f"""
+WITH h AS ({SPLIT_HOLDOUT_SQL}),
+e AS (SELECT h.split, {_LEN} AS len FROM h JOIN documents d USING (doc_id))
+SELECT split, count(*) AS n_docs, sum(len)::BIGINT AS n_tokens FROM e GROUP BY split
+UNION ALL
+SELECT 'test', count(*), sum(len)::BIGINT FROM e WHERE split = 'validation'
+"""
+
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
@@ -241,6 +249,20 @@ def prepare_corpus_stand_in_rows(docs: DataFrame) -> DataFrame:
     return placed.select("split", "doc_id", "pos", "len", "start")
 
 
+def split_token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and stand-in tokens per split after the seeded 5% holdout, before anything is stored.
+
+    The sizing question of a preparation run: how large each split's token
+    stream will be. Lengths come from the text's byte count, so no ids are
+    built; ``test`` repeats ``validation``.
+    """
+    docs = _documents(spark, root).select("doc_id", "text")
+    held = splits.split_holdout(docs, "doc_id", WEB_VAL_RATIO, SPLIT_SEED)
+    aliased = splits.alias_splits(held, present={"train", "validation"})
+    return aliased.groupBy("split").agg(F.count(F.lit(1)).alias("n_docs"),
+                                        F.sum(byte_encoded_length("text")).cast("long").alias("n_tokens"))
+
+
 def document_shard_path(out: str, source: str | None) -> str:
     """Folder of one source's shard inside an export folder."""
     return os.path.join(out, f"source={source if source is not None else '__HIVE_DEFAULT_PARTITION__'}")
