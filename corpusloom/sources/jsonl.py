@@ -112,13 +112,12 @@ def read_jsonl_zst(spark: SparkSession, folder: str, glob: str = "*" + SHARD_SUF
 def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: str = "text string",
                split: str = "train") -> DataFrame:
     """Read given JSON-lines files under ``schema`` into one split, with ``file`` (as given) and ``line``."""
-    given = {Path(p).resolve().as_uri(): p for p in paths}
+    # the scan reports each file as a URI; map it back to the path as given (one row per given path)
+    given = spark.createDataFrame([(p if "://" in p else Path(p).resolve().as_uri(), p) for p in paths],
+                                  "_uri string, file string")
     reader = spark.read.option("lineSep", "\n").text(list(paths))
-    lines = _numbered_lines(spark, reader)
-    file_col = F.col("_file")
-    for uri, p in given.items():
-        file_col = F.when(F.col("_file") == F.lit(uri), F.lit(p)).otherwise(file_col)
-    parsed = lines.select(file_col.alias("file"), F.col("_line").alias("line"),
+    lines = _numbered_lines(spark, reader).join(given, F.col("_file") == F.col("_uri"), "left")
+    parsed = lines.select(F.coalesce(F.col("file"), F.col("_file")).alias("file"), F.col("_line").alias("line"),
                           F.from_json("value", schema, {"mode": "FAILFAST"}).alias("r"))
     fields = [f.strip().split(" ")[0] for f in schema.split(",")]
     return parsed.select(F.lit(split).alias("split"), "file", "line", *[F.col(f"r.{f}").alias(f) for f in fields])
