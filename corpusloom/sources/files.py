@@ -26,6 +26,7 @@ batches.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import io
 import json
@@ -44,6 +45,10 @@ from corpusloom.session import ship_package
 
 MANIFEST_NAME = "manifest.jsonl"
 
+# Hidden folder of file pieces and the list of pieces a write produced, before files are joined.
+PIECES_DIR = ".pieces"
+PIECES_LIST = ".pieces.jsonl"
+
 # Little-endian NumPy type codes of the stored id types.
 DTYPE_CODES = {"uint16": "<u2", "int16": "<i2", "int32": "<i4"}
 ITEM_SIZES = {"uint16": 2, "int16": 2, "int32": 4}
@@ -67,9 +72,9 @@ def npy_header(dtype: str, n_items: int) -> bytes:
 class _OpenFile:
     """One output file being written under a temporary name."""
 
-    def __init__(self, root: str, name: str, compression: str):
-        self.root, self.name, self.compression = root, name, compression
-        self.final = os.path.join(root, name)
+    def __init__(self, root: str, name: str, compression: str, piece: int | None = None):
+        self.root, self.name, self.compression, self.piece = root, name, compression, piece
+        self.final = os.path.join(root, name) if piece is None else piece_path(root, name, piece)
         folder = os.path.dirname(self.final)
         os.makedirs(folder, exist_ok=True)
         self.tmp = os.path.join(folder, f".{os.path.basename(name)}.{uuid.uuid4().hex}.tmp")
@@ -102,9 +107,12 @@ class _OpenFile:
         os.fsync(self.raw.fileno())
         self.raw.close()
         os.replace(self.tmp, self.final)
-        return {"name": self.name, "dtype": self.dtype, "n_items": self.n_items, "data_bytes": self.n_data_bytes,
-                "header_bytes": self.header_bytes, "file_bytes": os.path.getsize(self.final),
-                "data_sha256": self.digest.hexdigest()}
+        out = {"name": self.name, "dtype": self.dtype, "n_items": self.n_items, "data_bytes": self.n_data_bytes,
+               "header_bytes": self.header_bytes, "file_bytes": os.path.getsize(self.final),
+               "data_sha256": self.digest.hexdigest()}
+        if self.piece is not None:
+            out["piece"] = self.piece
+        return out
 
 
 class FilesWriter(DataSourceArrowWriter):
@@ -114,6 +122,7 @@ class FilesWriter(DataSourceArrowWriter):
         self.compression = options.get("compression", "none")
         self.header = options.get("header", "none")
         self.default_dtype = options.get("dtype", "int32")
+        self.pieces = options.get("pieces", "false") == "true"
 
     def write(self, iterator) -> FilesWritten:
         import numpy as np
@@ -125,18 +134,19 @@ class FilesWriter(DataSourceArrowWriter):
             data = batch.column("data")
             dtypes = batch.column("dtype").to_pylist() if "dtype" in batch.schema.names else None
             totals = batch.column("n_total").to_pylist() if "n_total" in batch.schema.names else None
+            pieces = batch.column("_piece").to_pylist() if self.pieces else [None] * len(names)
             # runs of equal names inside the batch
             start = 0
             n = len(names)
             while start < n:
                 end = start
-                while end < n and names[end] == names[start]:
+                while end < n and names[end] == names[start] and pieces[end] == pieces[start]:
                     end += 1
-                name = names[start]
-                if current is None or current.name != name:
+                name, piece = names[start], pieces[start]
+                if current is None or current.name != name or current.piece != piece:
                     if current is not None:
                         done.append(current.close())
-                    current = _OpenFile(self.root, name, self.compression)
+                    current = _OpenFile(self.root, name, self.compression, piece)
                     if self.payload == "ids":
                         current.dtype = (dtypes[start] if dtypes else None) or self.default_dtype
                         if self.header == "npy":
@@ -158,11 +168,23 @@ class FilesWriter(DataSourceArrowWriter):
     def commit(self, messages: list[FilesWritten]) -> None:
         rows = [f for m in messages if m is not None for f in m.files]
         os.makedirs(self.root, exist_ok=True)
-        tmp = os.path.join(self.root, f".{MANIFEST_NAME}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for r in sorted(rows, key=lambda r: r["name"]):
-                fh.write(json.dumps(r, sort_keys=True) + "\n")
-        os.replace(tmp, os.path.join(self.root, MANIFEST_NAME))
+        if not self.pieces:
+            _write_jsonl_last(os.path.join(self.root, MANIFEST_NAME), rows)
+            return
+        # a file written as one piece is moved into place; files of several pieces are joined later
+        by_name: dict[str, list[dict]] = {}
+        for r in rows:
+            by_name.setdefault(r["name"], []).append(r)
+        listed = []
+        for name, parts in by_name.items():
+            if len(parts) == 1:
+                final = os.path.join(self.root, name)
+                os.makedirs(os.path.dirname(final), exist_ok=True)
+                os.replace(piece_path(self.root, name, parts[0]["piece"]), final)
+                _remove_piece_folders(self.root, name)
+                parts[0].pop("piece")
+            listed.extend(parts)
+        _write_jsonl_last(os.path.join(self.root, PIECES_LIST), listed)
 
     def abort(self, messages: list[FilesWritten]) -> None:
         # completed files of failed jobs stay; no manifest lists them, so readers ignore them
@@ -280,10 +302,114 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(TokensDataSource)
 
 
+def piece_path(root: str, name: str, piece: int) -> str:
+    """Where piece ``piece`` of file ``name`` is written before the file is assembled."""
+    return os.path.join(root, PIECES_DIR, name, f"{piece:012d}")
+
+
+def _remove_piece_folders(root: str, name: str) -> None:
+    """Remove the emptied piece folders of ``name``, up to the pieces folder and never above it."""
+    top = os.path.join(root, PIECES_DIR)
+    folder = os.path.dirname(piece_path(root, name, 0))
+    while len(folder) >= len(top):
+        with contextlib.suppress(OSError):
+            os.rmdir(folder)
+        folder = os.path.dirname(folder)
+
+
+def _write_jsonl_last(path: str, rows: list[dict]) -> None:
+    """Write ``rows`` as JSON lines under a temporary name, then move it into place."""
+    tmp = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp")
+    with open(tmp, "w", encoding="utf-8") as fh:
+        for r in sorted(rows, key=lambda r: (r["name"], r.get("piece", -1))):
+            fh.write(json.dumps(r, sort_keys=True) + "\n")
+    os.replace(tmp, path)
+
+
+JOINED_SCHEMA = ("name string, dtype string, n_items bigint, data_bytes bigint, header_bytes bigint, "
+                 "file_bytes bigint, data_sha256 string")
+
+
+def _join_pieces(spark: SparkSession, root: str, compression: str) -> None:
+    """Assemble files written as several pieces, then write the manifest, last.
+
+    One task per such file appends its pieces in order by plain byte copy
+    (each zstd piece is a complete frame, so the result is a multi-frame
+    stream) and digests the uncompressed data; the pieces are then removed.
+    """
+    listed_path = os.path.join(root, PIECES_LIST)
+    with open(listed_path, encoding="utf-8") as fh:
+        listed = [json.loads(line) for line in fh]
+    done = [r for r in listed if "piece" not in r]
+    groups: dict[str, list[dict]] = {}
+    for r in listed:
+        if "piece" in r:
+            groups.setdefault(r["name"], []).append(r)
+    if groups:
+        def join(batches: Iterator) -> Iterator:
+            import pyarrow as pa
+
+            for batch in batches:
+                out = []
+                for name, parts_json in zip(batch.column("name").to_pylist(), batch.column("parts").to_pylist()):
+                    parts = sorted(json.loads(parts_json), key=lambda r: r["piece"])
+                    out.append(_join_one(root, name, parts, compression))
+                yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+                    ("name", pa.string()), ("dtype", pa.string()), ("n_items", pa.int64()),
+                    ("data_bytes", pa.int64()), ("header_bytes", pa.int64()), ("file_bytes", pa.int64()),
+                    ("data_sha256", pa.string())]))
+
+        todo = spark.createDataFrame([(k, json.dumps(v)) for k, v in groups.items()], "name string, parts string")
+        joined = todo.repartition(len(groups), "name").mapInArrow(join, JOINED_SCHEMA).collect()
+        done.extend(r.asDict() for r in joined)
+    _write_jsonl_last(os.path.join(root, MANIFEST_NAME), done)
+    os.remove(listed_path)
+
+
+def _join_one(root: str, name: str, parts: list[dict], compression: str) -> dict:
+    """Append the pieces of one file in order into the file; return its manifest row."""
+    final = os.path.join(root, name)
+    os.makedirs(os.path.dirname(final), exist_ok=True)
+    tmp = os.path.join(os.path.dirname(final), f".{os.path.basename(final)}.{uuid.uuid4().hex}.tmp")
+    digest = hashlib.sha256()
+    with open(tmp, "wb") as out:
+        for r in parts:
+            src = piece_path(root, name, r["piece"])
+            with open(src, "rb") as fh:
+                for block in iter(lambda: fh.read(1 << 23), b""):
+                    out.write(block)
+            if compression == "zstd":
+                import zstandard
+
+                with open(src, "rb") as fh, zstandard.ZstdDecompressor().stream_reader(
+                        fh, read_across_frames=True) as plain:
+                    for block in iter(lambda: plain.read(1 << 23), b""):
+                        digest.update(block)
+            else:
+                with open(src, "rb") as fh:
+                    for block in iter(lambda: fh.read(1 << 23), b""):
+                        digest.update(block)
+        out.flush()
+        os.fsync(out.fileno())
+    os.replace(tmp, final)
+    for r in parts:
+        os.remove(piece_path(root, name, r["piece"]))
+    _remove_piece_folders(root, name)
+    return {"name": name, "dtype": parts[0].get("dtype"), "n_items": sum(r["n_items"] for r in parts),
+            "data_bytes": sum(r["data_bytes"] for r in parts), "header_bytes": 0,
+            "file_bytes": os.path.getsize(final), "data_sha256": digest.hexdigest()}
+
+
 def write_files(df: DataFrame, path: str, order_col: str, payload: str = "text", compression: str = "none",
-                header: str = "none", dtype: str | None = None, n_partitions: int | None = None) -> DataFrame:
+                header: str = "none", dtype: str | None = None, n_partitions: int | None = None,
+                piece_span: int | None = None) -> DataFrame:
     """Write ``df`` (``name``, ``data``, ``order_col``, optional ``dtype``/``n_total``) as named files.
 
+    With ``piece_span`` (text files only), the rows of one file are cut into
+    pieces of ``piece_span`` consecutive ``order_col`` values, written by
+    different tasks and joined in order afterwards, so one very large file
+    does not serialize and compress in a single task.
+
     Returns the manifest as a DataFrame: ``name, n_items, data_bytes,
     header_bytes, file_bytes, data_sha256``.
     """
@@ -291,12 +417,22 @@ def write_files(df: DataFrame, path: str, order_col: str, payload: str = "text",
     register(spark)
     n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = ["name", "data"] + [c for c in ("dtype", "n_total") if c in df.columns]
-    ordered = df.repartition(n, "name").sortWithinPartitions("name", order_col).select(*keep)
+    if piece_span:
+        if payload != "text" or header != "none":
+            raise ValueError("pieces are for text files without a header")
+        piece = F.floor(F.col(order_col) / F.lit(piece_span)).cast("long")
+        ordered = (df.withColumn("_piece", piece).repartition(n, "name", "_piece")
+                   .sortWithinPartitions("name", "_piece", order_col).select(*keep, "_piece"))
+    else:
+        ordered = df.repartition(n, "name").sortWithinPartitions("name", order_col).select(*keep)
     writer = (ordered.write.format(FilesDataSource.name()).mode("append").option("path", path)
-              .option("payload", payload).option("compression", compression).option("header", header))
+              .option("payload", payload).option("compression", compression).option("header", header)
+              .option("pieces", "true" if piece_span else "false"))
     if dtype:
         writer = writer.option("dtype", dtype)
     writer.save()
+    if piece_span:
+        _join_pieces(spark, path, compression)
     return read_manifest(spark, path)
 
 

@@ -25,6 +25,9 @@ from corpusloom.operators.ordering import prefix_scan
 from corpusloom.sources.files import write_files
 
 SHARD_SUFFIX = ".jsonl.zst"
+
+# Line numbers per piece when a shard's text file is written by several tasks.
+LINES_PER_PIECE = 1 << 20
 TEXT_SUFFIX = ".jsonl"
 
 
@@ -42,17 +45,19 @@ def text_json(text: str | F.Column) -> F.Column:
 
 
 def write_jsonl_shards(records: DataFrame, path: str, compression: str = "none",
-                       shard_col: str = "shard") -> DataFrame:
+                       shard_col: str = "shard", piece_lines: int = LINES_PER_PIECE) -> DataFrame:
     """One JSON-lines file per shard, records in ``line_no`` order; shards without records get none.
 
-    Each file is written by one task under a temporary name and renamed when
-    complete (an input shard is one unsplittable stream, and so is its
-    output). Returns ``shard, file_name, n_records, first_line_no,
-    last_line_no`` computed by Spark from the records.
+    A shard's records are written as pieces of ``piece_lines`` line numbers
+    by separate tasks (a zstd piece is one frame), each under a temporary
+    name, and joined in order into the shard's file, which becomes visible
+    only when complete; a shard holding a large share of all lines is not
+    written by one task. Returns ``shard, file_name, n_records,
+    first_line_no, last_line_no`` computed by Spark from the records.
     """
     rows = records.select(text_file_name(shard_col, compression).alias("name"), text_json("text").alias("data"),
                           "line_no")
-    write_files(rows, path, "line_no", payload="text", compression=compression)
+    write_files(rows, path, "line_no", payload="text", compression=compression, piece_span=piece_lines)
     return records.groupBy(shard_col).agg(
         F.count(F.lit(1)).alias("n_records"), F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no")).select(

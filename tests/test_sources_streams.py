@@ -77,3 +77,31 @@ def test_extraction_stream_survives_a_restart_without_loss_or_repeat(spark, tmp_
     assert got == expect
     bad = streams.read_extraction(spark, out, "quarantine").where(F.col("reason") == "bad_json").count()
     assert bad == 12
+
+
+def test_large_shards_are_written_in_pieces_and_joined_in_order(spark, tmp_path):
+    import json
+
+    # made up for the test: a hot shard of 500 records and two small ones, one record a null text
+    rows = [("hot.jsonl.zst", i, f"line {i} é") for i in range(500)]
+    rows += [("a.jsonl.zst", 3, "only"), ("b.jsonl.zst", 0, None), ("b.jsonl.zst", 7, "x")]
+    records = spark.createDataFrame(rows, "shard string, line_no long, text string")
+    for compression in ("none", "zstd"):
+        folder = tmp_path / f"out-{compression}"
+        report = {r["shard"]: r for r in jsonl.write_jsonl_shards(records, str(folder), compression,
+                                                                  piece_lines=37).collect()}
+        assert report["hot.jsonl.zst"]["n_records"] == 500
+        suffix = ".zst" if compression == "zstd" else ""
+        for shard in ("hot", "a", "b"):
+            raw = (folder / f"{shard}.jsonl{suffix}").read_bytes()
+            if compression == "zstd":
+                raw = zstandard.ZstdDecompressor().stream_reader(raw, read_across_frames=True).read()
+            texts = [json.loads(line)["text"] for line in raw.decode("utf-8").splitlines()]
+            assert texts == [t for s, _, t in sorted(rows) if s == f"{shard}.jsonl.zst"]
+        assert not (folder / ".pieces").exists()
+        manifest = [json.loads(line) for line in (folder / "manifest.jsonl").read_text().splitlines()]
+        assert sorted(m["name"] for m in manifest) == sorted(f"{s}.jsonl{suffix}" for s in ("hot", "a", "b"))
+        hot = next(m for m in manifest if m["name"].startswith("hot"))
+        plain = "".join(json.dumps({"text": f"line {i} é"}, ensure_ascii=False, separators=(",", ":")) + "\n"
+                        for i in range(500))
+        assert hot["data_sha256"] == hashlib.sha256(plain.encode("utf-8")).hexdigest()
