@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusloom.operators.ordering import prefix_scan, width_bucket
+from corpusloom.session import shared_dir
 
 # Order buckets for stored segments: start offsets div 2^20 tokens.
 START_BUCKET_TOKENS = 1 << 20
@@ -54,7 +55,10 @@ def canonical_segments(token_files: DataFrame) -> DataFrame:
     Output: ``file_name, tokenizer, dtype, start, n_ids, ids``; ``(file_name,
     start)`` is unique and the rows of a file tile ``[0, total)``.
     """
-    clean = clean_segments(token_files)
+    # the offsets read the clean segments twice (bucket totals, then rows): deduplicating the
+    # arrays is a sort-based shuffle of every token, so it runs once into the checkpoint folder
+    shared_dir(token_files.sparkSession)
+    clean = clean_segments(token_files).checkpoint(eager=True)
     placed = stream_offsets(clean, ["file_name"], out="_offset")
     return placed.select("file_name", "tokenizer", "dtype", F.col("_offset").alias("start"),
                          F.size("ids").cast("long").alias("n_ids"), "ids")
