@@ -55,7 +55,11 @@ def validate_strict(shard_lines: DataFrame) -> DataFrame:
 
 def extraction_report(shard_lines: DataFrame) -> DataFrame:
     """Per shard: lines kept, blank and quarantined by an extraction."""
-    c = classify(shard_lines)
+    return report_from_classified(classify(shard_lines))
+
+
+def report_from_classified(c: DataFrame) -> DataFrame:
+    """:func:`extraction_report` from lines already classified (``shard, status``)."""
     return c.groupBy("shard").agg(
         F.count_if(F.col("status").isin(*jsonline.KEPT_STATUSES)).alias("n_kept"),
         F.count_if(F.col("status") == "blank").alias("n_blank"),

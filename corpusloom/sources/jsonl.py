@@ -68,15 +68,23 @@ def write_jsonl_shards(records: DataFrame, path: str, compression: str = "none",
 def extract_shards(shard_lines: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Extraction job: text records per shard, quarantine and per-shard counts, under ``path``.
 
+    Every line is parsed once: the classified lines (status, text, and the
+    raw line only where it is quarantined) are written to ``classified/``,
+    and the records, the quarantine and the report are all read from that
+    table, so JSON parsing, the costly step, is not repeated per output.
     Returns the kept records ``shard, line_no, text`` (ok and null text).
     """
-    classified = shards.classify(shard_lines)
+    spark = shard_lines.sparkSession
+    bad = F.col("status").isin(*jsonline.BAD_STATUSES)
+    (shards.classify(shard_lines)
+     .select("shard", "line_no", "status", "text", F.when(bad, F.col("line")).alias("line"))
+     .write.mode("errorifexists").parquet(os.path.join(path, "classified")))
+    classified = spark.read.parquet(os.path.join(path, "classified"))
     kept = classified.where(F.col("status").isin(*jsonline.KEPT_STATUSES)).select("shard", "line_no", "text")
     write_jsonl_shards(kept, os.path.join(path, "records"), compression)
-    (classified.where(F.col("status").isin(*jsonline.BAD_STATUSES))
-     .select("shard", "line_no", F.col("status").alias("reason"), "line")
+    (classified.where(bad).select("shard", "line_no", F.col("status").alias("reason"), "line")
      .write.mode("errorifexists").parquet(os.path.join(path, "quarantine")))
-    shards.extraction_report(shard_lines).write.mode("errorifexists").parquet(os.path.join(path, "report"))
+    shards.report_from_classified(classified).write.mode("errorifexists").parquet(os.path.join(path, "report"))
     return kept
 
 
