@@ -12,7 +12,7 @@ _MATCH = " AND ".join(
 _CFG = ", ".join(cache.CONFIG_COLS)
 _CFG_EQ = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in cache.CONFIG_COLS)
 
-# Reference result of the full-configuration lookup, by brute force over all pairs.
+# The full-configuration lookup stated plainly in SQL: every matching (request, entry) pair, best first.
 CACHE_HITS_SQL = f"""
 WITH cand AS (
   SELECT r.request_id, e.entry_dir,
