@@ -24,10 +24,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of hex digits of an md5 order key used as its bucket: 16 bits give
-# 65,536 buckets, about 150 thousand documents each for ten billion documents.
+# Number of hex digits of an md5 order key used as its bucket when the row count
+# is not known: 16 bits give 65,536 buckets.
 HASH_BUCKET_HEX_DIGITS = 4
 
+# Rows per bucket that bucket counts are sized for when the row count is known:
+# a bucket is one window partition, so this bounds the rows one task sorts.
+ROWS_PER_BUCKET = 100_000
+
+
+def hex_digits_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hex digits of a hash bucket that give about ``rows_per_bucket`` rows per bucket (2 to 8)."""
+    digits = 2
+    while digits < 8 and n_rows / (16 ** digits) > rows_per_bucket:
+        digits += 1
+    return digits
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -60,18 +72,24 @@ def width_bucket(value: str | Column, width: int) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
-def range_bucket(df: DataFrame, value: str, n_buckets: int = 4096) -> Column:
-    """Bucket for any numeric order column: ``n_buckets`` equal-width ranges between its min and max.
+def range_bucket(df: DataFrame, value: str, n_buckets: int | None = None,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """Bucket for any numeric order column: equal-width ranges between its min and max.
 
-    One small aggregate finds the range; the bucket is then plain arithmetic,
-    monotone in the value, so every branch of the plan sees the same buckets.
-    Positions stay exact however the values cluster; clustering only affects
-    how evenly the buckets fill.
+    One small aggregate finds the range and the row count; without
+    ``n_buckets`` there are about ``rows_per_bucket`` rows per bucket (at
+    least 4,096 buckets), so the buckets grow with the data. The bucket is
+    then plain arithmetic, monotone in the value, so every branch of the
+    plan sees the same buckets. Positions stay exact however the values
+    cluster; clustering only affects how evenly the buckets fill.
     """
-    row = df.agg(F.min(F.col(value)).alias("lo"), F.max(F.col(value)).alias("hi")).first()
+    row = df.agg(F.min(F.col(value)).alias("lo"), F.max(F.col(value)).alias("hi"),
+                 F.count(F.col(value)).alias("n")).first()
     lo, hi = row["lo"], row["hi"]
     if lo is None:
         return F.lit(0).cast("long")
+    if n_buckets is None:
+        n_buckets = max(4096, -(-int(row["n"]) // rows_per_bucket))
     width = max(1, -(-(int(hi) - int(lo) + 1) // n_buckets))
     return F.floor((F.col(value) - F.lit(int(lo))) / F.lit(width)).cast("long")
 
@@ -132,7 +150,7 @@ def prefix_scan(
 
 
 def seeded_shuffle(df: DataFrame, id_col: str, seed: int, tag: str = "split", partition_by: Sequence[str] = (),
-                   pos: str = "pos") -> DataFrame:
+                   pos: str = "pos", n_rows: int | None = None) -> DataFrame:
     """Give every row a repeatable pseudo-random 0-based position ``pos``.
 
     The order is the md5 key of (seed, tag, id), ties by id; it does not depend
@@ -141,12 +159,13 @@ def seeded_shuffle(df: DataFrame, id_col: str, seed: int, tag: str = "split", pa
     """
     key = seeded_key(seed, tag, id_col)
     keyed = df.withColumn("_key", key)
-    out = prefix_scan(keyed, ["_key", id_col], hash_bucket("_key"), partition_by, pos=pos)
+    digits = hex_digits_for(n_rows) if n_rows is not None else HASH_BUCKET_HEX_DIGITS
+    out = prefix_scan(keyed, ["_key", id_col], hash_bucket("_key", digits), partition_by, pos=pos)
     return out.drop("_key")
 
 
 def rank_by(df: DataFrame, order_col: str, partition_by: Sequence[str] = (), pos: str = "pos",
-            n_buckets: int = 4096) -> DataFrame:
+            n_buckets: int | None = None) -> DataFrame:
     """Exact 0-based rank of an integer ``order_col`` (unique within ``partition_by``)."""
     bucket = range_bucket(df, order_col, n_buckets)
     return prefix_scan(df, [order_col], bucket, partition_by, pos=pos)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusloom.operators.ordering import hash_bucket, prefix_scan, seeded_key
+from corpusloom.operators.ordering import HASH_BUCKET_HEX_DIGITS, hash_bucket, hex_digits_for, prefix_scan, seeded_key
 
 
 def sample_size(n: int, one_in: int) -> int:
@@ -27,5 +27,6 @@ def sample_exact(df: DataFrame, id_col: str, one_in: int = 20, seed: int = 0, k:
             n = df.count()
         k = sample_size(n, one_in)
     keyed = df.withColumn("_key", seeded_key(seed, "sample", id_col))
-    ranked = prefix_scan(keyed, ["_key", id_col], hash_bucket("_key"), (), pos=pos)
+    digits = hex_digits_for(n) if n is not None else HASH_BUCKET_HEX_DIGITS
+    ranked = prefix_scan(keyed, ["_key", id_col], hash_bucket("_key", digits), (), pos=pos)
     return ranked.where(F.col(pos) < F.lit(k)).drop("_key")

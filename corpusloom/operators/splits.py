@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusloom.operators.ordering import hash_bucket, prefix_scan, rank_by, seeded_key
+from corpusloom.operators.ordering import (HASH_BUCKET_HEX_DIGITS, hash_bucket, hex_digits_for, prefix_scan, rank_by,
+                                          seeded_key)
 
 DEFAULT_VAL_RATIO = 0.0005
 DEFAULT_SEED = 2357
@@ -60,7 +61,7 @@ def split_holdout(df: DataFrame, id_col: str, val_ratio: float = DEFAULT_VAL_RAT
     _check_sizes(n, v)
     if finetune_ratio is not None and (f <= 0 or f >= n - v):
         raise SplitError(f"finetune size {f} leaves an empty side of {n - v} train documents")
-    ranked = seeded_shuffle_pos(df, id_col, seed)
+    ranked = seeded_shuffle_pos(df, id_col, seed, n_rows=n)
     g = F.col("_gpos")
     split = (F.when(g < v, F.lit("validation"))
              .when(g < v + f, F.lit("finetune"))
@@ -70,10 +71,15 @@ def split_holdout(df: DataFrame, id_col: str, val_ratio: float = DEFAULT_VAL_RAT
 
 
 def seeded_shuffle_pos(df: DataFrame, id_col: str, seed: int, partition_by: Sequence[str] = (),
-                       out: str = "_gpos") -> DataFrame:
-    """Position of each row in the seeded shuffle used by the splits."""
+                       out: str = "_gpos", n_rows: int | None = None) -> DataFrame:
+    """Position of each row in the seeded shuffle used by the splits.
+
+    With the row count known, the hash buckets are sized to hold about
+    :data:`ROWS_PER_BUCKET` rows each.
+    """
     keyed = df.withColumn("_key", seeded_key(seed, "split", id_col))
-    return prefix_scan(keyed, ["_key", id_col], hash_bucket("_key"), partition_by, pos=out).drop("_key")
+    digits = hex_digits_for(n_rows) if n_rows is not None else HASH_BUCKET_HEX_DIGITS
+    return prefix_scan(keyed, ["_key", id_col], hash_bucket("_key", digits), partition_by, pos=out).drop("_key")
 
 
 def split_shipped(df: DataFrame, id_col: str, split_col: str = "split", val_ratio: float = DEFAULT_VAL_RATIO,

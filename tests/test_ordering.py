@@ -76,3 +76,11 @@ def test_row_window_is_partitioned_by_bucket(spark):
     assert row_level and all("windowspecdefinition(_bkt" in w for w in row_level)
     # the only unpartitioned window runs over the per-bucket totals, one row per bucket
     assert all("row_number()" not in w for w in windows if "windowspecdefinition(_bkt" not in w)
+
+
+def test_bucket_counts_grow_with_the_data():
+    from corpusloom.operators.ordering import hex_digits_for
+
+    assert hex_digits_for(1_000) == 2
+    assert 16 ** hex_digits_for(2 * 10**10) >= 2 * 10**10 / 100_000
+    assert hex_digits_for(10**15) == 8
