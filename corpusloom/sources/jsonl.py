@@ -2,12 +2,11 @@
 
 Readers keep provenance: every row carries its file and its 0-based line
 in that file. Spark's scan has no line index, so a row id is captured on
-the scan (``monotonically_increasing_id`` grows within a task) together with
-the split's byte offset in its file; the exact line is then a rank by
-(block start, row id) within the file, computed by the two-level prefix scan
-with the block start as bucket, so a large file spread over many splits is
-never ranked in one task. Lines are split at ``\\n`` only, so a raw U+2028 or
-a lone CR inside a string never cuts a line.
+the scan (``monotonically_increasing_id`` grows by one per row within a
+task) together with the split's byte offset in its file; a line's number is
+its offset from the first row of its split plus the lines of the file's
+earlier splits, taken from a table of one row per split. Lines are split at
+``\\n`` only, so a raw U+2028 or a lone CR inside a string never cuts a line.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusloom.functions import jsonline
 from corpusloom.operators import shards
-from corpusloom.operators.ordering import prefix_scan
 from corpusloom.sources.files import write_files
 
 SHARD_SUFFIX = ".jsonl.zst"
@@ -89,11 +87,22 @@ def extract_shards(shard_lines: DataFrame, path: str, compression: str = "none")
 
 
 def _numbered_lines(spark: SparkSession, reader) -> DataFrame:
-    """Lines with ``_file`` (URI), ``_line`` (0-based in file) and ``value``."""
+    """Lines with ``_file`` (URI), ``_line`` (0-based in file) and ``value``.
+
+    A file split is read by one task, front to back, and the row id grows
+    by one per row within a task, so a line's number is its row id minus
+    the first row id of its split, plus the lines of the file's earlier
+    splits. Those bases come from one row per split (a small table joined
+    back), so numbering needs no shuffle or sort of the lines themselves.
+    """
     raw = reader.select(
         F.col("value"), F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_rid"))
-    return prefix_scan(raw, ["_block", "_rid"], F.col("_block"), ["_file"], pos="_line")
+    per_split = raw.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_split.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    return (raw.join(bases, ["_file", "_block"])
+            .select("value", "_file", "_block", (F.col("_rid") - F.col("_first") + F.col("_base")).alias("_line")))
 
 
 def read_jsonl_zst(spark: SparkSession, folder: str, glob: str = "*" + SHARD_SUFFIX,
@@ -122,14 +131,24 @@ def read_jsonl_zst(spark: SparkSession, folder: str, glob: str = "*" + SHARD_SUF
     return rows, unparsed
 
 
+def _path_key(path: str) -> str:
+    """A given path as the scan reports it, without a local ``file:`` scheme."""
+    if path.startswith("file:"):
+        path = path.removeprefix("file:").removeprefix("//")
+    if "://" in path:
+        return path
+    return str(Path(path).resolve())
+
+
 def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: str = "text string",
                split: str = "train") -> DataFrame:
     """Read given JSON-lines files under ``schema`` into one split, with ``file`` (as given) and ``line``."""
-    # the scan reports each file as a URI; map it back to the path as given (one row per given path)
-    given = spark.createDataFrame([(p if "://" in p else Path(p).resolve().as_uri(), p) for p in paths],
-                                  "_uri string, file string")
+    # the scan reports each file as a URI; map it back to the path as given (one row per given path),
+    # comparing local files by absolute path and others by their decoded URI
+    given = spark.createDataFrame([(_path_key(p), p) for p in paths], "_key string, file string")
     reader = spark.read.option("lineSep", "\n").text(list(paths))
-    lines = _numbered_lines(spark, reader).join(given, F.col("_file") == F.col("_uri"), "left")
+    scanned_key = F.url_decode(F.regexp_replace(F.col("_file"), r"^file:(//)?", ""))
+    lines = _numbered_lines(spark, reader).join(given, scanned_key == F.col("_key"), "left")
     parsed = lines.select(F.coalesce(F.col("file"), F.col("_file")).alias("file"), F.col("_line").alias("line"),
                           F.from_json("value", schema, {"mode": "FAILFAST"}).alias("r"))
     fields = [f.strip().split(" ")[0] for f in schema.split(",")]

@@ -105,3 +105,20 @@ def test_large_shards_are_written_in_pieces_and_joined_in_order(spark, tmp_path)
         plain = "".join(json.dumps({"text": f"line {i} é"}, ensure_ascii=False, separators=(",", ":")) + "\n"
                         for i in range(500))
         assert hot["data_sha256"] == hashlib.sha256(plain.encode("utf-8")).hexdigest()
+
+
+def test_line_numbers_hold_across_file_splits(spark, tmp_path):
+    from corpusloom.session import session_conf
+
+    # made up for the test: two plain JSON-lines files, one large enough to be read as many splits
+    big = tmp_path / "big.jsonl"
+    big.write_text("".join('{"text": "%s"}\n' % ("line %d " % i + "x" * (i % 50)) for i in range(3000)))
+    small = tmp_path / "small.jsonl"
+    small.write_text('{"text": "a"}\n{"text": "b"}\n')
+    with session_conf(spark, **{"spark.sql.files.maxPartitionBytes": "4096",
+                                "spark.sql.files.openCostInBytes": "0"}):
+        rows = jsonl.read_jsonl(spark, [str(big), str(small)]).collect()
+    got = {(r["file"], r["line"]): r["text"] for r in rows}
+    expect = {(str(big), i): "line %d " % i + "x" * (i % 50) for i in range(3000)}
+    expect.update({(str(small), 0): "a", (str(small), 1): "b"})
+    assert got == expect
