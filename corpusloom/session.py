@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -77,6 +78,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 _SHIPPED: set[int] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -86,6 +88,11 @@ def ship_package(spark: SparkSession) -> None:
     reference; workers import them. The package is zipped into the shared
     folder and added with ``addPyFile``, as ``--py-files`` would do.
     """
+    with _SHIP_LOCK:
+        _ship_package_locked(spark)
+
+
+def _ship_package_locked(spark: SparkSession) -> None:
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
