@@ -89,8 +89,9 @@ def dest_collisions(manifest: DataFrame) -> DataFrame:
     """Destinations that two distinct URLs of one manifest would both write."""
     parts = manifest.select("out_file", F.split("line", " ").alias("_f"))
     pairs = parts.select("out_file", F.col("_f")[0].alias("url"), F.element_at("_f", -1).alias("dest"))
+    # two example URLs (smallest, largest) per clash: bounded however many URLs share a destination
     return (pairs.groupBy("out_file", "dest").agg(F.count_distinct("url").alias("n_urls"),
-                                                  F.array_sort(F.collect_set("url")).alias("urls"))
+                                                  F.array(F.min("url"), F.max("url")).alias("urls"))
             .where(F.col("n_urls") > 1))
 
 

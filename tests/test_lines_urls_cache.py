@@ -102,3 +102,27 @@ def test_cache_lookup_equals_brute_force(spark):
     got = {r["request_id"]: (r["hit"], r["entry_dir"]) for r in cache.cache_hits(r_df, e_df).collect()}
     assert got == _brute_hits(requests, entries)
     assert any(h for h, _ in got.values()) and not all(h for h, _ in got.values())
+
+
+def test_gates_fail_before_downloading_or_writing(spark, tmp_path):
+    from corpusloom.operators import links
+    from corpusloom.plans.link_reports import write_manifests
+
+    # made up for the test: a plain list repeating a URL, and two URLs that name the same local file
+    rows = [("links_a", 0, "https://h/x/g_01/l_1/s_1.jsonl.zst?download=true"),
+            ("links_a", 1, "https://h/x/g_01/l_1/s_1.jsonl.zst?download=true"),
+            ("links_a", 2, "https://h/y/g_01/l_1/s_1.jsonl.zst"),
+            ("links_b", 0, "https://h/x/g_02/l_0/s_5.jsonl.zst")]
+    lines = spark.createDataFrame(rows, "list_file string, line_no long, line string")
+    with pytest.raises(links.ManifestError, match="s_1.jsonl.zst.*x2"):
+        links.assert_unique(lines)
+    unique_b = lines.where("list_file = 'links_b'")
+    assert links.assert_unique(unique_b).first()["is_unique"]
+
+    out = tmp_path / "manifests"
+    with pytest.raises(links.ManifestError, match="g_01_l_1_s_1.jsonl.zst"):
+        write_manifests(links.manifest_lines(lines), str(out))
+    assert not out.exists() or not any(out.iterdir())
+    write_manifests(links.manifest_lines(unique_b), str(out))
+    assert (out / "processed_links_b").read_text() == (
+        "https://h/x/g_02/l_0/s_5.jsonl.zst g_02_l_0_s_5.jsonl.zst\n")
