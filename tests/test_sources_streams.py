@@ -122,3 +122,22 @@ def test_line_numbers_hold_across_file_splits(spark, tmp_path):
     expect = {(str(big), i): "line %d " % i + "x" * (i % 50) for i in range(3000)}
     expect.update({(str(small), 0): "a", (str(small), 1): "b"})
     assert got == expect
+
+
+def test_document_shards_keep_order_nulls_and_a_null_source(spark, tmp_path):
+    import json
+
+    from corpusloom.sources.corpus import write_jsonl_by_group
+
+    # made up for the test: a hot source of 400 documents, a small one, and documents without a source
+    rows = [("hot", i, f"doc {i} tail" if i % 9 else None) for i in range(400)]
+    rows += [("cold", 1000 + i, f"c{i}") for i in range(3)] + [(None, 2000, "orphan"), (None, 2001, None)]
+    df = spark.createDataFrame(rows, "source string, line long, text string")
+    out = tmp_path / "shards"
+    write_jsonl_by_group(df, str(out), group_col="source", order_col="line", fields=["text"], n_partitions=6)
+    for source, folder in (("hot", "source=hot"), ("cold", "source=cold"), (None, "source=__HIVE_DEFAULT_PARTITION__")):
+        parts = sorted(p for p in os.listdir(out / folder) if p.endswith(".json"))
+        texts = [json.loads(line)["text"] for p in parts
+                 for line in (out / folder / p).read_text(encoding="utf-8").split("\n") if line]
+        assert texts == [t for s, _, t in sorted(rows, key=lambda r: r[1]) if s == source], source
+    assert len([p for p in os.listdir(out / "source=hot") if p.endswith(".json")]) > 1
