@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusloom.llm.shared import staged
+
 # Columns with the facts of a text, in the order in which they are returned.
 FACTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -150,3 +152,9 @@ def judge(facts: DataFrame, threshold: float = 0.5) -> DataFrame:
         odds = odds + F.when(vote < 0, said[-1]).when(vote > 0, said[1]).otherwise(said[0])
     judged = facts.withColumn("base_failed", base_failed()).withColumn("quality", 1 / (1 + F.exp(-odds)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
+def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents that :func:`judge` keeps; columns stay as they are, whatever their names."""
+    facts = staged(text_facts(docs.select(F.struct("*").alias("_row"), "text")), "facts")
+    return judge(facts, threshold).where("kept").select("_row.*")

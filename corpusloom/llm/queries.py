@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusloom.llm import packing, quality_rules, simhash
+from corpusloom.llm import byte_language, mixing, packing, quality_rules, simhash
 from corpusloom.llm.shared import staged
 from corpusloom.session import read_table
 
@@ -37,3 +37,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     judged = quality_rules.judge(staged(quality_rules.text_facts(docs), "facts"))
     return judged.select("doc_id", *quality_rules.FACTS, "base_failed", "kept", "quality")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    return byte_language.identify(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document when sources are mixed by their target weights."""
+    return mixing.mixed_order(read_table(spark, root, "documents"))

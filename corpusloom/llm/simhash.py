@@ -197,9 +197,13 @@ def keep_one_of_each_group(docs: DataFrame, distance: int = 3, shingle: int = 3)
     Rows that repeat an id count as copies of it, whatever their text. Rows
     without an id cannot be told apart and all stay. Columns stay as they are.
     """
-    found = near_duplicates(docs, distance, shingle)
-    kept = (found.groupBy("doc_id").agg(F.min("component_id").alias("c"), F.count("*").alias("n"))
-            .where("doc_id = c").select(F.col("doc_id").alias("_kept"), "n"))
-    one = docs.join(kept.where("n = 1"), F.col("doc_id") == F.col("_kept"), "left_semi")
-    repeated = docs.join(kept.where("n > 1"), F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(repeated).unionByName(docs.where("doc_id is null"))
+    found = staged(near_duplicates(docs, distance, shingle), "groups")
+    ids = found.groupBy("doc_id").agg(F.min("component_id").alias("c"), F.count("*").alias("n"))
+    dropped = ids.where("doc_id != c").select(F.col("doc_id").alias("_id"))
+    kept = docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    repeated = ids.where("doc_id = c and n > 1").select(F.col("doc_id").alias("_id"))
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id") == F.col("_id")
+    return (kept.join(repeated, again, "left_anti")
+            .unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"])))
