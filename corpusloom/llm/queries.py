@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corpusloom.llm import byte_language, mixing, packing, quality_rules, simhash
+from corpusloom.llm import byte_language, mixing, packing, quality_rules, ring_shards, simhash
 from corpusloom.llm.shared import staged
 from corpusloom.session import read_table
 
@@ -22,6 +23,13 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards whose row counts differ by one at most."""
+    placed = ring_shards.shard_documents(read_table(spark, root, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of every document: three-word shingles, at most 3 bits apart."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), distance=3, shingle=3)
