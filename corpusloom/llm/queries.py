@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.llm import byte_language, mixing, packing, quality_rules, ring_shards, simhash
+from corpusloom.llm import (byte_language, factor_quality, host_text, mixing, packing, quality_rules, ring_shards,
+                            simhash, small_world, token_files)
 from corpusloom.llm.shared import staged
 from corpusloom.session import read_table
 
@@ -30,11 +31,27 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return host_text.main_text(read_table(spark, root, "pages"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four fifths of them."""
+    return factor_quality.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"),
+                                   byte_language.held_out(), threshold=0.3)
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and group of every document: three-word shingles, at most 3 bits apart."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), distance=3, shingle=3)
 
 
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written to token files, and what these hold when read back."""
+    return token_files.round_trip(read_table(spark, root, "documents"), vocabulary(), END_ID)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into training sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), vocabulary(), END_ID, 1024)
@@ -52,6 +69,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return byte_language.identify(read_table(spark, root, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, searched among all."""
+    vectors = read_table(spark, root, "embeddings")
+    return small_world.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document when sources are mixed by their target weights."""
     return mixing.mixed_order(read_table(spark, root, "documents"))
