@@ -2,7 +2,7 @@
 
 The package turns fetched corpus shards into training-ready token streams:
 shard sampling and manifests, text extraction from JSON lines, exact seeded
-splits, tokenization, padding, ordered token streams with exact 64-bit
+splits, encoding, padding, ordered token streams with exact 64-bit
 offsets, chunked token stores, binary and NPY exports, and a cache of
 prepared corpora. Every step is a DataFrame transformation that Spark plans,
 partitions and shuffles; Python runs only inside Arrow-batched tasks where a

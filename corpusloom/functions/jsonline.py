@@ -1,7 +1,9 @@
 """Status of a raw JSON line: does it yield a text record, and why not.
 
-A line is parsed once into a VARIANT (``try_parse_json``); the variant's
-schema tells the value kind without a second parse. Statuses:
+Lines are parsed in Arrow batches by Python's own JSON scanner, once each. It
+reads a line of any length, knows text after the value for an error, allows a
+key to repeat (the last one counts) and can hand over numbers as written; Spark's
+JSON functions differ in each of these. Statuses:
 
 * ``blank``         empty or only white space (no record, not an error)
 * ``bad_json``      not valid JSON
@@ -9,13 +11,16 @@ schema tells the value kind without a second parse. Statuses:
 * ``missing_text``  an object without the key ``text``
 * ``null_text``     ``text`` is JSON null
 * ``bad_type``      ``text`` is a boolean, array or object
-* ``ok``            ``text`` is a string (escapes decoded) or a number (its digits)
+* ``ok``            ``text`` is a string (escapes decoded) or a number (its digits as written)
 
-One trailing carriage return is dropped before parsing.
+One trailing carriage return is dropped before parsing. Half of a surrogate pair
+in a string, which no UTF-8 text can hold, becomes U+FFFD.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,22 +47,7 @@ def blank_line(line: str | Column) -> Column:
 
 def line_record(line: str | Column, field: str = "text") -> Column:
     """Struct ``(status, text)`` for a raw line; ``text`` is null unless status is ok."""
-    clean = drop_one_cr(line)
-    v = F.try_parse_json(clean)
-    kind = F.schema_of_variant(v)
-    path = f"$.{field}"
-    value = F.variant_get(v, path, "variant")
-    value_kind = F.schema_of_variant(value)
-    status = (F.when(clean.rlike(r"^\s*$"), F.lit("blank"))
-              .when(v.isNull(), F.lit("bad_json"))
-              .when(~kind.startswith("OBJECT<"), F.lit("not_object"))
-              .when(value.isNull(), F.lit("missing_text"))
-              .when(value_kind == F.lit("VOID"), F.lit(NULL_TEXT))
-              .when(value_kind.startswith("ARRAY") | value_kind.startswith("OBJECT")
-                    | (value_kind == F.lit("BOOLEAN")), F.lit("bad_type"))
-              .otherwise(F.lit(OK)))
-    text = F.when(status == F.lit(OK), F.variant_get(v, path, "string"))
-    return F.struct(status.alias("status"), text.alias("text"))
+    return _parser(field, lenient=False)(_c(line))
 
 
 def object_text(line: str | Column, field: str = "text") -> Column:
@@ -65,12 +55,54 @@ def object_text(line: str | Column, field: str = "text") -> Column:
 
     ``kind`` is ``blank``, ``object`` or ``unparsed`` (not JSON, or JSON
     that is not an object). For objects, ``text`` is the field's value as a
-    string (numbers as their digits), null when missing or null.
+    string (numbers as written, other values as JSON), null when missing or null.
+    """
+    read = _parser(field, lenient=True)(_c(line))
+    kind = (F.when(read["status"] == "blank", F.lit("blank"))
+            .when(read["status"].isin("bad_json", "not_object"), F.lit("unparsed")).otherwise(F.lit("object")))
+    return F.struct(kind.alias("kind"), read["text"].alias("text"))
+
+
+def _parser(field: str, lenient: bool):
+    """Arrow function from lines to ``(status, text)``; ``lenient`` gives the text of bad_type lines too.
+
+    Everything that it uses is inside it, so workers need no copy of this package.
     """
-    clean = drop_one_cr(line)
-    v = F.try_parse_json(clean)
-    kind = (F.when(clean.rlike(r"^\s*$"), F.lit("blank"))
-            .when(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<"), F.lit("object"))
-            .otherwise(F.lit("unparsed")))
-    text = F.when(kind == "object", F.variant_get(v, f"$.{field}", "string"))
-    return F.struct(kind.alias("kind"), text.alias("text"))
+    import json
+
+    import pyarrow as pa
+
+    class Digits(str):
+        """A number as written."""
+
+    def reject(name: str):
+        raise ValueError(f"{name} is not JSON")
+
+    def read(line: str | None, scan: Callable[[str], object]) -> tuple[str, str | None]:
+        line = (line or "").removesuffix("\r")
+        if not line.strip(" \t\n\r\x0b\x0c"):
+            return "blank", None
+        try:
+            record = scan(line)
+        except (ValueError, RecursionError):
+            return "bad_json", None
+        if not isinstance(record, dict):
+            return "not_object", None
+        if field not in record:
+            return "missing_text", None
+        text = record[field]
+        if text is None:
+            return "null_text", None
+        if isinstance(text, str):
+            return "ok", str(text) if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+        if not lenient:
+            return "bad_type", None
+        return "bad_type", json.dumps(json.loads(line)[field], ensure_ascii=False, separators=(",", ":"))
+
+    def parse(lines: pa.Array) -> pa.Array:
+        scan = json.JSONDecoder(parse_int=Digits, parse_float=Digits, parse_constant=reject).decode
+        found = list(zip(*(read(line, scan) for line in lines.to_pylist()))) or [[], []]
+        return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in found], names=["status", "text"])
+
+    parse.__annotations__ = {"lines": pa.Array, "return": pa.Array}
+    return F.arrow_udf(parse, "struct<status: string, text: string>")

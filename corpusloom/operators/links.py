@@ -14,6 +14,7 @@ from corpusloom.functions import jsonline
 from corpusloom.functions.urls import (PLAIN_PREFIX, PROCESSED_PREFIX, dest_name, first_field, grid_coordinates,
                                        is_blank, last_field, last_parts, list_pair, normalize_url, shard_path)
 from corpusloom.operators.fetchlog import attempts_by_normalized_url
+from corpusloom.session import fresh_dir
 
 
 class ManifestError(ValueError):
@@ -45,15 +46,22 @@ def check_unique(link_lines: DataFrame) -> DataFrame:
                       (F.col("n_lines") == F.col("n_distinct")).alias("is_unique"))
 
 
-def assert_unique(link_lines: DataFrame, max_named: int = 20) -> DataFrame:
-    """Gate: fail, naming repeated URLs, if any list repeats one; else return the counts."""
+def stop_for(offenders: DataFrame, what: str) -> None:
+    """Fail if ``offenders`` has rows: all are written to the shared folder, and the error names it and the first."""
+    first = offenders.head(5)
+    if first:
+        path = fresh_dir(offenders.sparkSession, "rejected-links")
+        offenders.write.parquet(path)
+        named = "; ".join(" ".join(", ".join(v) if isinstance(v, list) else str(v) for v in r) for r in first)
+        raise ManifestError(f"{offenders.sparkSession.read.parquet(path).count()} {what}, listed in {path}: {named}")
+
+
+def assert_unique(link_lines: DataFrame) -> DataFrame:
+    """Gate: fail if any list repeats a URL, with all of them written down; else return the counts."""
     counts = check_unique(link_lines)
     rows = link_rows(link_lines)
-    offenders = (rows.groupBy("list_file", "raw_url").count().where(F.col("count") > 1)
-                 .orderBy("list_file", "raw_url").limit(max_named).collect())
-    if offenders:
-        named = ", ".join(f"{r['list_file']}: {r['raw_url']} x{r['count']}" for r in offenders)
-        raise ManifestError(f"link lists repeat URLs: {named}")
+    stop_for(rows.groupBy("list_file", "raw_url").agg(F.concat(F.lit("x"), F.count("*")).alias("times"))
+             .where("times != 'x1'").orderBy("list_file", "raw_url"), "URLs repeat in a link list")
     return counts
 
 
@@ -86,9 +94,9 @@ def manifest_lines(link_lines: DataFrame) -> DataFrame:
 
 
 def dest_collisions(manifest: DataFrame) -> DataFrame:
-    """Destinations that two distinct URLs of one manifest would both write."""
+    """Destinations that two distinct URLs of one manifest would both write; spellings of one URL do not clash."""
     parts = manifest.select("out_file", F.split("line", " ").alias("_f"))
-    pairs = parts.select("out_file", F.col("_f")[0].alias("url"), F.element_at("_f", -1).alias("dest"))
+    pairs = parts.select("out_file", normalize_url(F.col("_f")[0]).alias("url"), F.element_at("_f", -1).alias("dest"))
     # two example URLs (smallest, largest) per clash: bounded however many URLs share a destination
     return (pairs.groupBy("out_file", "dest").agg(F.count_distinct("url").alias("n_urls"),
                                                   F.array(F.min("url"), F.max("url")).alias("urls"))

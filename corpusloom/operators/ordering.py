@@ -63,7 +63,7 @@ def seeded_key(seed: int, tag: str, *id_cols: str | Column) -> Column:
 def hash_bucket(key: str | Column, hex_digits: int = HASH_BUCKET_HEX_DIGITS) -> Column:
     """Bucket of an md5 hex key: its leading hex digits as a number (monotone in the key)."""
     key = F.col(key) if isinstance(key, str) else key
-    return F.conv(F.substring(key, 1, hex_digits), 16, 10).cast("int")
+    return F.conv(F.substring(key, 1, hex_digits), 16, 10).cast("long")
 
 
 def width_bucket(value: str | Column, width: int) -> Column:

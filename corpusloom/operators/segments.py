@@ -33,6 +33,18 @@ def clean_segments(segments: DataFrame, file_col: str = "file_name", ids_col: st
     return non_empty.dropDuplicates([file_col, "start", ids_col])
 
 
+def segment_facts(segments: DataFrame, **facts: Column) -> DataFrame:
+    """Facts of every clean segment (see :func:`clean_segments`): ``file_name, tokenizer, start, n_ids`` and ``facts``.
+
+    The arrays are reduced to facts and a 96-bit hash where they are read, and
+    repeats are found by the hash, so no token is shuffled.
+    """
+    rows = segments.where(F.size("ids") > 0).select(
+        "file_name", "tokenizer", "start", F.size("ids").cast("long").alias("n_ids"),
+        F.xxhash64("ids").alias("_h1"), F.hash("ids").alias("_h2"), *[c.alias(name) for name, c in facts.items()])
+    return rows.dropDuplicates(["file_name", "start", "n_ids", "_h1", "_h2"]).drop("_h1", "_h2")
+
+
 def stream_offsets(segments: DataFrame, group: Sequence[str] = ("file_name",), ids_col: str = "ids",
                    order: Sequence[str] = ("start",), bucket_tokens: int = START_BUCKET_TOKENS,
                    out: str = "offset") -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from corpusloom.operators.ordering import width_bucket
 from corpusloom.operators.segments import (INT16_MAX, INT16_MIN, START_BUCKET_TOKENS, UINT16_MAX, canonical_segments,
-                                           chunk_stream, clean_segments, concat_streams, count_where, narrow_dtype)
+                                           chunk_stream, clean_segments, concat_streams, count_where, narrow_dtype,
+                                           segment_facts)
 
 
 def full_vocab(specs: DataFrame) -> DataFrame:
@@ -23,26 +24,22 @@ def full_vocab(specs: DataFrame) -> DataFrame:
 
 def token_counts(token_files: DataFrame, specs: DataFrame) -> DataFrame:
     """Per file: clean segments, tokens and end-of-sequence ids (each segment's tokenizer's EOS)."""
-    clean = clean_segments(token_files).join(full_vocab(specs).select("tokenizer", "eos_id"), "tokenizer", "left")
-    per_seg = clean.select("file_name", "tokenizer", F.size("ids").alias("_n"),
-                           count_where("ids", lambda x: x == F.col("eos_id")).alias("_e"))
+    known = token_files.join(full_vocab(specs).select("tokenizer", "eos_id"), "tokenizer", "left")
+    per_seg = segment_facts(known, _e=count_where("ids", lambda x: x == F.col("eos_id")))
     return per_seg.groupBy("file_name").agg(
         F.min("tokenizer").alias("tokenizer"),
         F.count(F.lit(1)).alias("n_segments"),
-        F.sum("_n").cast("long").alias("n_tokens"),
+        F.sum("n_ids").cast("long").alias("n_tokens"),
         F.coalesce(F.sum("_e"), F.lit(0)).cast("long").alias("n_eos"))
 
 
 def validate_ids(token_files: DataFrame, specs: DataFrame) -> DataFrame:
     """Per file: largest id and counts of ids outside the vocabulary or the narrow types."""
-    clean = clean_segments(token_files).join(full_vocab(specs).select("tokenizer", "full_vocab"), "tokenizer",
-                                             "left")
-    per_seg = clean.select(
-        "file_name", "tokenizer", F.array_max("ids").alias("_max"),
-        count_where("ids", lambda x: x < 0).alias("_neg"),
-        count_where("ids", lambda x: x >= F.col("full_vocab")).alias("_oov"),
-        count_where("ids", lambda x: x > INT16_MAX).alias("_o16"),
-        count_where("ids", lambda x: x > UINT16_MAX).alias("_ou16"))
+    known = token_files.join(full_vocab(specs).select("tokenizer", "full_vocab"), "tokenizer", "left")
+    per_seg = segment_facts(
+        known, _max=F.array_max("ids"), _neg=count_where("ids", lambda x: x < 0),
+        _oov=count_where("ids", lambda x: x >= F.col("full_vocab")),
+        _o16=count_where("ids", lambda x: x > INT16_MAX), _ou16=count_where("ids", lambda x: x > UINT16_MAX))
     per = per_seg.groupBy("file_name").agg(
         F.min("tokenizer").alias("tokenizer"),
         F.max("_max").alias("max_id"), F.sum("_neg").cast("long").alias("n_negative"),
@@ -131,11 +128,10 @@ def train_streams(token_files: DataFrame, prefix: str = "train") -> DataFrame:
 
 def file_streams(token_files: DataFrame) -> DataFrame:
     """Per file: tokenizer, stored type, stream length and largest id of its clean segments."""
-    clean = clean_segments(token_files)
-    return clean.groupBy("file_name").agg(
+    per_seg = segment_facts(token_files, dtype=F.col("dtype"), max_id=F.array_max("ids"), min_id=F.array_min("ids"))
+    return per_seg.groupBy("file_name").agg(
         F.min("tokenizer").alias("tokenizer"), F.min("dtype").alias("dtype"),
-        F.sum(F.size("ids")).cast("long").alias("n_tokens"),
-        F.max(F.array_max("ids")).alias("max_id"), F.min(F.array_min("ids")).alias("min_id"))
+        F.sum("n_ids").cast("long").alias("n_tokens"), F.max("max_id").alias("max_id"), F.min("min_id").alias("min_id"))
 
 
 def id_frequencies(token_files: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ non-empty text) makes every token count and offset checkable by plain SQL.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,16 +238,6 @@ def export_document_shards(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("source", "line", "doc_id", "text")
 
 
-def prepare_corpus_stand_in_rows(docs: DataFrame) -> DataFrame:
-    """Layout of the stand-in chain: per split, each document's position, length and start."""
-    held = splits.split_holdout(docs.select("doc_id", "text"), "doc_id", WEB_VAL_RATIO, SPLIT_SEED)
-    aliased = splits.alias_splits(held, present={"train", "validation"})
-    with_len = aliased.withColumn("len", byte_encoded_length("text"))
-    placed = prefix_scan(with_len, ["pos"], width_bucket("pos", 1 << 16), ["split"], pos=None, sum_of="len",
-                         start="start")
-    return placed.select("split", "doc_id", "pos", "len", "start")
-
-
 def split_token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Documents and stand-in tokens per split after the seeded 5% holdout, before anything is stored.
 
@@ -261,8 +250,3 @@ def split_token_totals(spark: SparkSession, root: str) -> DataFrame:
     aliased = splits.alias_splits(held, present={"train", "validation"})
     return aliased.groupBy("split").agg(F.count(F.lit(1)).alias("n_docs"),
                                         F.sum(byte_encoded_length("text")).cast("long").alias("n_tokens"))
-
-
-def document_shard_path(out: str, source: str | None) -> str:
-    """Folder of one source's shard inside an export folder."""
-    return os.path.join(out, f"source={source if source is not None else '__HIVE_DEFAULT_PARTITION__'}")

@@ -1,4 +1,4 @@
-"""Selecting and downloading corpus shards: grid, exact sample, link lists, fetch, arrival check."""
+"""Selecting and downloading corpus shards: grid, exact draws, link lists, fetch, arrival check."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from corpusloom.functions.urls import DEFAULT_URL_TEMPLATE, GRID_DIMS, decode_sh
 from corpusloom.operators import links, sampling
 from corpusloom.operators.fetchlog import attempts_by_normalized_url
 from corpusloom.plans.link_reports import write_manifests
+from corpusloom.session import fresh_dir, read_table
 from corpusloom.sources.fetch import fetch_shards
 
 
@@ -44,6 +45,45 @@ def write_link_lists(sample: DataFrame, out_dir: str, name: str = "sample") -> N
                                          .withColumn("list_file", F.col("out_file"))), out_dir)
 
 
+def grid_manifest(link_lines: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
+    """Every grid shard that link lists name, with its place in a seeded draw of one in ``one_in``.
+
+    ``shard_id, global_id, local_id, file_id, url, dest, pos``; of several URLs
+    of a shard the smallest counts, and ``pos`` is null for shards not drawn.
+    """
+    found = links.decode_link_urls(link_lines).where("valid")
+    shards = found.groupBy("shard_id", "global_id", "local_id", "file_id").agg(F.min("url").alias("url"))
+    drawn = sampling.sample_exact(shards.select("shard_id"), "shard_id", one_in=one_in, seed=seed)
+    return shards.join(drawn, "shard_id", "left").select(
+        "shard_id", "global_id", "local_id", "file_id", "url", dest_name("url").alias("dest"), "pos")
+
+
+def next_round(link_lines: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """Draw ``size`` grid shards that no link list names yet, or all that are left if fewer.
+
+    ``shard_id, global_id, local_id, file_id, url, dest, pos`` with ``pos`` in
+    draw order. Once the round is in the link lists, the next one has other shards.
+    """
+    taken = links.decode_link_urls(link_lines).where("valid").select("shard_id").distinct()
+    left = shard_grid(link_lines.sparkSession).join(taken, "shard_id", "left_anti")
+    drawn = sampling.sample_exact(left, "shard_id", k=size, seed=seed)
+    return drawn.select("shard_id", "global_id", "local_id", "file_id", "url", dest_name("url").alias("dest"), "pos")
+
+
+def fetch_manifest_from_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Download manifest of the grid shards that link lists name; the drawn ones are written as link lists."""
+    manifest = grid_manifest(read_table(spark, root, "link_lines"))
+    write_link_lists(manifest.where("pos IS NOT NULL"), fresh_dir(spark, "grid-manifest"), "drawn")
+    return manifest
+
+
+def draw_next_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The next 1,395 shards to download, one in twenty of the grid, written as a new link list."""
+    drawn = next_round(read_table(spark, root, "link_lines"), size=1395)
+    write_link_lists(drawn, fresh_dir(spark, "next-shards"), "next")
+    return drawn.drop("url")
+
+
 def download_subset(listed_urls: DataFrame, fetch_log: DataFrame | None, out_dir: str, one_in: int = 20,
                     seed: int = 0, parallelism: int = 8, retries: int = 3, timeout: float = 30.0,
                     source_for=None) -> DataFrame:

@@ -173,10 +173,7 @@ def write_manifests(manifest: DataFrame, out_dir: str) -> DataFrame:
     Fails before writing anything if two distinct URLs of one manifest map
     to the same destination name.
     """
-    clashes = links.dest_collisions(manifest).limit(20).collect()
-    if clashes:
-        named = "; ".join(f"{r['out_file']}: {r['dest']} <- {', '.join(r['urls'])}" for r in clashes)
-        raise links.ManifestError(f"destination names collide: {named}")
+    links.stop_for(links.dest_collisions(manifest), "destination names collide")
     return write_named_text_files(manifest, out_dir, name_col="out_file", order_col="line_no", line_col="line")
 
 

@@ -64,17 +64,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output the cluster names.
 
-    ``spark.checkpoint.dir`` is read from the session. Only when it is unset
-    (a local run) is a fresh folder created and registered.
+    ``spark.checkpoint.dir`` is read as it was set: Spark's own checkpoint path
+    has a part that changes with every application, and stored corpora must be
+    found again. Only a local run without the setting gets a fresh folder.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="corpusloom-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)
-    return configured.removeprefix("file:")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return "/" + configured.removeprefix("file:").lstrip("/") if configured.startswith("file:") else configured
 
 
 _SHIPPED: set[int] = set()

@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from corpusloom.session import ship_package
 
@@ -56,12 +55,16 @@ def fetch_one(url: str, dest: str, retries: int = 3, timeout: float = 30.0, back
                     out.write(block)
                     h.update(block)
                     n += len(block)
+                # a cut connection ends the body early without an error
+                expected = resp.headers.get("Content-Length")
+                if expected is not None and n != int(expected):
+                    raise OSError(f"got {n} of {expected} bytes")
                 out.flush()
                 os.fsync(out.fileno())
             os.replace(tmp, dest)
             return {"status": "ok", "n_bytes": n, "sha256": h.hexdigest(), "attempts": attempt, "error": None}
         except Exception as exc:  # every failure becomes a status row, never a failed job
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
             if os.path.exists(tmp):
                 os.remove(tmp)
             if attempt < retries:
@@ -99,10 +102,3 @@ def fetch_shards(manifest: DataFrame, dest_dir: str, parallelism: int = 8, retri
     return (manifest.select("url", "dest_name").repartition(parallelism, "dest_name")
             .mapInArrow(run, FETCH_SCHEMA))
 
-
-def arrival_check(results: DataFrame) -> DataFrame:
-    """Whether every destination arrived: ``n_urls, n_arrived, n_failed, all_arrived``."""
-    arrived = F.col("status").isin("ok", "exists")
-    return results.agg(F.count(F.lit(1)).alias("n_urls"), F.count_if(arrived).alias("n_arrived"),
-                       F.count_if(~arrived).alias("n_failed")).withColumn(
-        "all_arrived", F.col("n_failed") == 0)

@@ -158,6 +158,9 @@ class FilesWriter(DataSourceArrowWriter):
                     current.write(blob, len(lines))
                 else:
                     values = np.asarray(piece.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
+                    fits = np.iinfo(DTYPE_CODES[current.dtype])
+                    if len(values) and not fits.min <= values.min() <= values.max() <= fits.max:
+                        raise ValueError(f"{name} has ids from {values.min()} to {values.max()}, which {current.dtype} cannot hold")
                     blob = values.astype(DTYPE_CODES[current.dtype]).tobytes()
                     current.write(blob, len(values))
                 start = end

@@ -86,6 +86,11 @@ def extract_shards(shard_lines: DataFrame, path: str, compression: str = "none")
     return kept
 
 
+def _decoded(uri: F.Column) -> F.Column:
+    """A scanned file URI with its percent escapes decoded; a plus sign stays one."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _numbered_lines(spark: SparkSession, reader) -> DataFrame:
     """Lines with ``_file`` (URI), ``_line`` (0-based in file) and ``value``.
 
@@ -117,7 +122,7 @@ def read_jsonl_zst(spark: SparkSession, folder: str, glob: str = "*" + SHARD_SUF
     reader = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "false")
               .option("lineSep", "\n").text(folder))
     lines = _numbered_lines(spark, reader)
-    rec = lines.select(F.element_at(F.split("_file", "/"), -1).alias("file"), F.col("_line").alias("line"),
+    rec = lines.select(_decoded(F.element_at(F.split("_file", "/"), -1)).alias("file"), F.col("_line").alias("line"),
                        jsonline.object_text("value").alias("r"))
     parsed = rec.select("file", "line", F.col("r.kind").alias("kind"), F.col("r.text").alias("text"))
     bad = parsed.where(F.col("kind") == "unparsed")
@@ -147,7 +152,7 @@ def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: str = "text st
     # comparing local files by absolute path and others by their decoded URI
     given = spark.createDataFrame([(_path_key(p), p) for p in paths], "_key string, file string")
     reader = spark.read.option("lineSep", "\n").text(list(paths))
-    scanned_key = F.url_decode(F.regexp_replace(F.col("_file"), r"^file:(//)?", ""))
+    scanned_key = _decoded(F.regexp_replace(F.col("_file"), r"^file:(//)?", ""))
     lines = _numbered_lines(spark, reader).join(given, scanned_key == F.col("_key"), "left")
     parsed = lines.select(F.coalesce(F.col("file"), F.col("_file")).alias("file"), F.col("_line").alias("line"),
                           F.from_json("value", schema, {"mode": "FAILFAST"}).alias("r"))

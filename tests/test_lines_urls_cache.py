@@ -27,6 +27,16 @@ LINES = [
     ('["text"]', "not_object", None),
     ('{"text":"crlf"}\r', "ok", "crlf"),
     ('{"text":"a b"}', "ok", "a b"),
+    ('{"text":"a"} trailing', "bad_json", None),
+    ('{"text":"a"}{"text":"b"}', "bad_json", None),
+    ('{"text":"a","k":1,"k":2}', "ok", "a"),
+    ('{"text":"a","text":"b"}', "ok", "b"),
+    ('{"text":1.50}', "ok", "1.50"),
+    ('{"text":1e5}', "ok", "1e5"),
+    ('{"text":-1.0}', "ok", "-1.0"),
+    ('{"text":1E400}', "ok", "1E400"),
+    ('{"text":NaN}', "bad_json", None),
+    ('{"text":"\\ud83d\\ude00 \\ud83d"}', "ok", "\U0001f600 \ufffd"),
     ("", "blank", None),
     ("   ", "blank", None),
 ]
@@ -41,6 +51,14 @@ def test_line_status_and_text(spark):
     assert kept == {i for i, (_, s, _) in enumerate(LINES) if s != "blank"}
 
 
+def test_very_long_lines_keep_their_text(spark):
+    # made up for the test: lines of about 20 MiB and 40 MiB
+    sizes = spark.createDataFrame([("s", 0, 20 * 2 ** 20), ("s", 1, 40 * 2 ** 20)], "shard string, line_no long, n int")
+    lines = sizes.selectExpr("shard", "line_no", """concat('{"text":"', repeat('x', n), '"}') AS line""")
+    got = shards.classify(lines).selectExpr("line_no", "status", "length(text) AS n", "left(text, 3) AS head").collect()
+    assert sorted(map(tuple, got)) == [(0, "ok", 20 * 2 ** 20, "xxx"), (1, "ok", 40 * 2 ** 20, "xxx")]
+
+
 def test_url_normalization_and_shard_names(spark):
     rows = [("  HTTPS://Example.ORG/c/g_01/l_1/s_00000000.jsonl.zst?download=true ",),
             ("https://example.org/c/g_01/l_1/s_00000000.jsonl.zst",),
