@@ -26,6 +26,9 @@ from corpusloom.session import ship_package
 WIDTHS = (2, 3, 4)
 WINDOW = 256
 
+# Shares of a language's documents that are ordered apart when training windows are drawn.
+SHARES = 64
+
 # Windows that a prediction handles at once.
 TOGETHER = 64
 
@@ -150,6 +153,10 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
              .select(F.col(lang_col).alias("lang"), key.alias("key"),
                      F.substring(text, F.pmod(key, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1,
                                  F.lit(WINDOW)).alias("part"))
+             .withColumn("share", F.pmod("key", F.lit(SHARES)))
+             # the first of each share, then the first of these: no task gets all rows of a language
+             .withColumn("n", F.row_number().over(Window.partitionBy("lang", "share").orderBy("key", "part")))
+             .where(F.col("n") <= per_language)
              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key", "part")))
              .where(F.col("n") <= per_language).toPandas())
     if drawn.empty:
@@ -201,5 +208,5 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5, **settings) -> Da
     """The documents whose language is found with a score of at least ``least_score``; columns stay as they are."""
     ship_package(docs.sparkSession)
     network = fit(docs.where(~held_out()), **settings)
-    found = docs.withColumn("_found", predict_column(network, F.col("text")))
-    return found.where((F.col("_found.lang") != "und") & (F.col("_found.score") >= least_score)).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("_row"), predict_column(network, F.col("text")).alias("_found"))
+    return found.where((F.col("_found.lang") != "und") & (F.col("_found.score") >= least_score)).select("_row.*")

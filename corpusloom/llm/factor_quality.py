@@ -111,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int
                                   ["doc_id", "places", "values", "label"])
 
     # at most ``sample`` ids, so one side of the join is small on any table
-    found = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    found = (docs.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
              .select("doc_id", "text", F.col("n_chars").cast("long"), F.col("_label").cast("int"))
              .mapInArrow(extract, "doc_id long, places binary, values binary, label int").collect())
     if not found:

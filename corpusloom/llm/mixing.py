@@ -126,6 +126,6 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     """
     order = mixed_order(docs, **settings).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
                                                  F.col("place").alias("_place"), F.col("row").alias("_row"))
-    placed = docs.join(order, docs["doc_id"].eqNullSafe(F.col("_id"))
-                       & docs["source"].cast("string").eqNullSafe(F.col("_source")))
-    return placed.repartitionByRange("_place", "_row").sortWithinPartitions("_place", "_row").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_all"), F.col("doc_id").alias("_own"), F.col("source").cast("string").alias("_from"))
+    placed = rows.join(order, F.col("_own").eqNullSafe(F.col("_id")) & F.col("_from").eqNullSafe(F.col("_source")))
+    return placed.repartitionByRange("_place", "_row").sortWithinPartitions("_place", "_row").select("_all.*")

@@ -200,10 +200,10 @@ def keep_one_of_each_group(docs: DataFrame, distance: int = 3, shingle: int = 3)
     found = staged(near_duplicates(docs, distance, shingle), "groups")
     ids = found.groupBy("doc_id").agg(F.min("component_id").alias("c"), F.count("*").alias("n"))
     dropped = ids.where("doc_id != c").select(F.col("doc_id").alias("_id"))
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    same = F.col("_doc") == F.col("_id")
+    kept = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc")).join(dropped, same, "left_anti")
     repeated = ids.where("doc_id = c and n > 1").select(F.col("doc_id").alias("_id"))
-    if repeated.isEmpty():
-        return kept
-    again = F.col("doc_id") == F.col("_id")
-    return (kept.join(repeated, again, "left_anti")
-            .unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"])))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, same, "left_anti").unionByName(
+            kept.join(repeated, same, "left_semi").dropDuplicates(["_doc"]))
+    return kept.select("_row.*")
