@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusloom.operators import stores
-from corpusloom.operators.segments import canonical_segments
+from corpusloom.operators.segments import canonical_segments, chunk_stream
+from corpusloom.operators.tokenfiles import file_streams
 from corpusloom.session import fresh_dir, read_table
 
 _CLEAN = "(SELECT DISTINCT ON (file_name, start, ids) * FROM token_files WHERE len(ids) > 0)"
@@ -85,40 +87,104 @@ def append_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return stores.append_audit(_log(spark, root), _files(spark, root))
 
 
-def build_stores(log: DataFrame, token_files: DataFrame, path: str) -> DataFrame:
-    """Write every store of the append log under ``path/<store>`` and return its placements.
+MANIFEST_SCHEMA = ("store string, append_id string, file_name string, committed_at timestamp, start bigint, "
+                   "n_tokens bigint, end bigint")
 
-    Each store gets ``segments/`` (Parquet rows ``append_id, start, ids``
-    with offsets shifted by the tokens before the append; 16-bit ids in
-    ``/compact`` stores), ``rejected/`` (appends refused, with the reason)
-    and, written last, ``manifest/`` (JSON lines) listing every applied append. A
-    reader trusts only appends listed in the manifest, so a build that
-    stops midway is never mistaken for a complete store.
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def read_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """The applied appends that the manifests of the stores under ``path`` list; none if there are no stores."""
+    folder = os.path.join(path, "manifest")
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).json(folder).select("store", "append_id", "file_name", "committed_at",
+                                                                  "start", "n_tokens", "end")
+
+
+def extend_stores(log: DataFrame, token_files: DataFrame, path: str) -> DataFrame:
+    """Apply the appends of the log that the stores under ``path`` do not hold yet; returns their placements.
+
+    New appends follow a store's current end in commit order. Stored segments
+    and manifests stay as they are. Under ``path`` lie ``segments/store=NAME``
+    (rows ``append_id, start, ids`` with offsets in the store), the same for
+    ``/compact`` stores with 16-bit ids in ``compact/``, ``rejected/`` (appends
+    refused, with the reason) and ``manifest/store=NAME``, each store's list of
+    applied appends. Manifests are written last, and readers trust only what
+    they list, so a run that stops midway adds nothing and can be repeated.
     """
     spark = log.sparkSession
-    placed = stores.placements(log, token_files)
-    placed_path = os.path.join(path, "_placements")
-    placed.write.mode("errorifexists").parquet(placed_path)
-    placed = spark.read.parquet(placed_path)
+    held = read_manifests(spark, path)
+    ends = held.groupBy("store").agg(F.max("end").alias("_end"))
+    run = fresh_dir(spark, "placements")
+    streams = file_streams(token_files)
+    new = log.join(held.select("append_id").distinct(), "append_id", "left_anti")
+    placed = stores.placements_from_streams(new, streams).join(ends, "store", "left")
+    shift = F.coalesce("_end", F.lit(0))
+    placed.select("store", "append_id", "file_name", "committed_at", (F.col("start") + shift).alias("start"), "n_tokens",
+                  (F.col("end") + shift).alias("end")).write.parquet(run)
+    placed = spark.read.parquet(run)
+
+    shifted = store_segments(placed, token_files)
+    compact = F.col("store").endswith(stores.COMPACT_SUFFIX)
+    for folder, rows in (("segments", shifted.where(~compact)),
+                         ("compact", shifted.where(compact).withColumn("ids", F.col("ids").cast("array<smallint>")))):
+        (rows.repartitionByRange("store", "start").write.mode("append").partitionBy("store")
+         .parquet(os.path.join(path, folder)))
+    refused = os.path.join(path, "rejected")
+    rejected = stores.decided_from_streams(new, streams).where(F.col("rejected"))
+    if _exists(spark, refused):  # each is reported once, however often the log is applied
+        rejected = rejected.join(spark.read.parquet(refused).select("append_id"), "append_id", "left_anti")
+    rejected.select("store", "append_id", "file_name", "committed_at", "reason").write.mode("append").parquet(refused)
+    placed.repartitionByRange("store", "start").write.mode("append").partitionBy("store").json(os.path.join(path, "manifest"))
+    return placed
 
+
+def store_segments(placed: DataFrame, token_files: DataFrame) -> DataFrame:
+    """Segments of placed appends' files at their offsets in the store: ``store, append_id, start, ids``."""
     canon = canonical_segments(token_files).select("file_name", F.col("start").alias("_file_start"), "ids")
-    shifted = (placed.select("store", "append_id", "file_name", F.col("start").alias("_base"))
-               .join(canon, "file_name")
-               .select("store", "append_id", (F.col("_base") + F.col("_file_start")).alias("start"),
-                       F.when(F.col("store").endswith(stores.COMPACT_SUFFIX), F.col("ids").cast("array<smallint>"))
-                       .otherwise(F.col("ids")).cast("array<int>").alias("ids")))
-    (shifted.repartitionByRange("store", "start").write.mode("errorifexists").partitionBy("store")
-     .parquet(os.path.join(path, "segments")))
-    rejected = stores.decided_appends(log, token_files).where(F.col("rejected"))
-    rejected.select("store", "append_id", "file_name", "committed_at", "reason").write.mode(
-        "errorifexists").parquet(os.path.join(path, "rejected"))
-
-    # the manifest lists every applied append and is written last, by Spark
-    (placed.select("store", "append_id", "file_name", "committed_at", "start", "n_tokens", "end")
-     .repartitionByRange("store", "start").write.mode("errorifexists").json(os.path.join(path, "manifest")))
-    return placed
+    return (placed.select("store", "append_id", "file_name", F.col("start").alias("_base")).join(canon, "file_name")
+            .select("store", "append_id", (F.col("_base") + F.col("_file_start")).alias("start"), "ids"))
+
+
+def stored_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Segments of all stores under ``path`` that their manifests list, with 32-bit ids."""
+    folders = [f for f in ("segments", "compact") if _exists(spark, os.path.join(path, f))]
+    schema = "append_id string, start bigint, ids array<{}>, store string"
+    kinds = {"segments": "int", "compact": "smallint"}
+    rows = [spark.read.schema(schema.format(kinds[f])).parquet(os.path.join(path, f))
+            .withColumn("ids", F.col("ids").cast("array<int>")) for f in folders]
+    listed = read_manifests(spark, path).select("store", "append_id")
+    return reduce(DataFrame.unionByName, rows).join(listed, ["store", "append_id"], "left_semi")
+
+
+def read_stores(spark: SparkSession, path: str, size: int = 65_536) -> DataFrame:
+    """The streams of all stores under ``path`` in ranges of ``size`` tokens: ``store, start, ids``."""
+    return chunk_stream(stored_segments(spark, path), size, ["store"]).select("store", "start", "ids")
+
+
+def check_stores(spark: SparkSession, path: str, token_files: DataFrame) -> None:
+    """Fail if what the stores under ``path`` hold differs from the streams of their appended files."""
+    def told(rows: DataFrame) -> DataFrame:
+        return rows.select("store", "append_id", "start", F.size("ids").alias("n"), F.xxhash64("ids").alias("h"))
+
+    held, wanted = told(stored_segments(spark, path)), told(store_segments(read_manifests(spark, path), token_files))
+    wrong = held.exceptAll(wanted).unionByName(wanted.exceptAll(held)).first()
+    if wrong:
+        raise ValueError(f"store {wrong['store']} differs from its files in append {wrong['append_id']} at {wrong['start']}")
 
 
 def append_token_store(spark: SparkSession, root: str) -> DataFrame:
     """Each token store built from its append log: committed appends placed once, in commit order."""
-    return build_stores(_log(spark, root), _files(spark, root), fresh_dir(spark, "token-stores"))
+    return extend_stores(_log(spark, root), _files(spark, root), fresh_dir(spark, "token-stores"))
+
+
+def read_token_store(spark: SparkSession, root: str) -> DataFrame:
+    """Token stores built from the append log, checked against their files and read back in ranges of 65,536 tokens."""
+    path = fresh_dir(spark, "token-stores")
+    extend_stores(_log(spark, root), _files(spark, root), path)
+    check_stores(spark, path, _files(spark, root))
+    return read_stores(spark, path)
