@@ -56,7 +56,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(windows: np.ndarray, targets: np.ndarray, languages: list[str], filters: int = 8, rounds: int = 8,
+def train(windows: np.ndarray, targets: np.ndarray, languages: list[str], filters: int = 8, steps: int = 400,
           batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteNetwork:
     """Fit a network to labelled windows by gradient descent with Adam's step sizes."""
     rng = np.random.default_rng(seed)
@@ -66,7 +66,7 @@ def train(windows: np.ndarray, targets: np.ndarray, languages: list[str], filter
     values = [*weights, *biases, dense]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     step = 0
-    for _ in range(rounds):
+    for _ in range(-(-steps * batch // len(windows))):
         for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // batch)):
             x, pooled, peaks = windows[rows], [], []
             for w, table, bias in zip(WIDTHS, weights, biases):

@@ -39,13 +39,15 @@ def features(text: bytes | None, n_chars: int | None = None) -> tuple[np.ndarray
               len(set(words)) / n, len(set(pairwise(words))) / max(1, n - 1), len(set(lines)) / len(lines)]
     ranges = [min(RANGES - 1, int(RANGES * s ** 0.5)) for s in shares]
     ranges += [min(RANGES - 1, len(words).bit_length()), min(RANGES - 1, ((n_chars or 0) // 8).bit_length())]
-    places = WORDS + RANGES * np.arange(FIGURES) + ranges
+    # a figure has all ranges up to its own, so that near ones are alike
+    places = WORDS + np.flatnonzero(np.arange(RANGES) <= np.array(ranges)[:, None])
+    known = np.full(len(places), 0.25, np.float32)
     if not words:
-        return places, np.full(FIGURES, 0.5, np.float32)
+        return places, known
     hashed, counts = np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)) % WORDS, return_counts=True)
     values = np.log1p(counts)
     values /= np.sqrt((values ** 2).sum())
-    return np.concatenate([hashed, places]), np.concatenate([values, np.full(FIGURES, 0.5)]).astype(np.float32)
+    return np.concatenate([hashed, places]), np.concatenate([values, known]).astype(np.float32)
 
 
 @dataclass
