@@ -164,5 +164,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     join.__annotations__ = {"found": pa.Array, "repeated": pa.Array, "return": pa.Array}
     text = F.arrow_udf(join, "string")("found", "repeated")
-    return (split_pages.join(repeated, ["host", "page"], "left").select("page_id", "url", text.alias("text"))
+    # only texts with unmarked parts have to meet their repeated runs; the others stay where they are
+    marked = split_pages.where(~unmarked).withColumn("repeated", F.lit(None).cast("array<int>"))
+    judged = split_pages.where(unmarked).join(repeated, ["host", "page"], "left")
+    return (marked.unionByName(judged).select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
