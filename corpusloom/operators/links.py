@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from corpusloom.functions import jsonline
 from corpusloom.functions.urls import (PLAIN_PREFIX, PROCESSED_PREFIX, dest_name, first_field, grid_coordinates,
-                                       is_blank, last_field, last_parts, list_pair, normalize_url, shard_path)
+                                       is_blank, last_field, last_parts, list_pair, normalize_url, shard_path,
+                                       strip_download_suffix)
 from corpusloom.operators.fetchlog import attempts_by_normalized_url
 from corpusloom.session import fresh_dir
 
@@ -94,9 +95,9 @@ def manifest_lines(link_lines: DataFrame) -> DataFrame:
 
 
 def dest_collisions(manifest: DataFrame) -> DataFrame:
-    """Destinations that two distinct URLs of one manifest would both write; spellings of one URL do not clash."""
+    """Destinations that two distinct URLs of one manifest would both write; a download suffix makes no other URL."""
     parts = manifest.select("out_file", F.split("line", " ").alias("_f"))
-    pairs = parts.select("out_file", normalize_url(F.col("_f")[0]).alias("url"), F.element_at("_f", -1).alias("dest"))
+    pairs = parts.select("out_file", strip_download_suffix(F.col("_f")[0]).alias("url"), F.element_at("_f", -1).alias("dest"))
     # two example URLs (smallest, largest) per clash: bounded however many URLs share a destination
     return (pairs.groupBy("out_file", "dest").agg(F.count_distinct("url").alias("n_urls"),
                                                   F.array(F.min("url"), F.max("url")).alias("urls"))

@@ -45,17 +45,33 @@ def write_link_lists(sample: DataFrame, out_dir: str, name: str = "sample") -> N
                                          .withColumn("list_file", F.col("out_file"))), out_dir)
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """A draw written once: the checks and writers of link lists read it several times."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _named_shards(link_lines: DataFrame) -> DataFrame:
+    """Grid shards that link lists name: ``url, shard_id``.
+
+    Stored before it is filtered: a filter pushed below the URL rules would repeat them many times over.
+    """
+    decoded = links.decode_link_urls(link_lines).select("url", "shard_id")
+    return _stored(decoded, "named-shards").where("shard_id IS NOT NULL")
+
+
 def grid_manifest(link_lines: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Every grid shard that link lists name, with its place in a seeded draw of one in ``one_in``.
 
     ``shard_id, global_id, local_id, file_id, url, dest, pos``; of several URLs
     of a shard the smallest counts, and ``pos`` is null for shards not drawn.
     """
-    found = links.decode_link_urls(link_lines).where("valid")
-    shards = found.groupBy("shard_id", "global_id", "local_id", "file_id").agg(F.min("url").alias("url"))
+    found = _named_shards(link_lines)
+    shards = found.groupBy("shard_id").agg(F.min("url").alias("url")).withColumn("_at", decode_shard_id("shard_id"))
     drawn = sampling.sample_exact(shards.select("shard_id"), "shard_id", one_in=one_in, seed=seed)
     return shards.join(drawn, "shard_id", "left").select(
-        "shard_id", "global_id", "local_id", "file_id", "url", dest_name("url").alias("dest"), "pos")
+        "shard_id", "_at.global_id", "_at.local_id", "_at.file_id", "url", dest_name("url").alias("dest"), "pos")
 
 
 def next_round(link_lines: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -64,7 +80,7 @@ def next_round(link_lines: DataFrame, size: int, seed: int = 0) -> DataFrame:
     ``shard_id, global_id, local_id, file_id, url, dest, pos`` with ``pos`` in
     draw order. Once the round is in the link lists, the next one has other shards.
     """
-    taken = links.decode_link_urls(link_lines).where("valid").select("shard_id").distinct()
+    taken = _named_shards(link_lines).select("shard_id").distinct()
     left = shard_grid(link_lines.sparkSession).join(taken, "shard_id", "left_anti")
     drawn = sampling.sample_exact(left, "shard_id", k=size, seed=seed)
     return drawn.select("shard_id", "global_id", "local_id", "file_id", "url", dest_name("url").alias("dest"), "pos")
@@ -72,14 +88,14 @@ def next_round(link_lines: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 def fetch_manifest_from_grid(spark: SparkSession, root: str) -> DataFrame:
     """Download manifest of the grid shards that link lists name; the drawn ones are written as link lists."""
-    manifest = grid_manifest(read_table(spark, root, "link_lines"))
-    write_link_lists(manifest.where("pos IS NOT NULL"), fresh_dir(spark, "grid-manifest"), "drawn")
+    manifest = _stored(grid_manifest(read_table(spark, root, "link_lines")), "grid-manifest")
+    write_link_lists(manifest.where("pos IS NOT NULL"), fresh_dir(spark, "grid-links"), "drawn")
     return manifest
 
 
 def draw_next_shards(spark: SparkSession, root: str) -> DataFrame:
     """The next 1,395 shards to download, one in twenty of the grid, written as a new link list."""
-    drawn = next_round(read_table(spark, root, "link_lines"), size=1395)
+    drawn = _stored(next_round(read_table(spark, root, "link_lines"), size=1395), "next-round")
     write_link_lists(drawn, fresh_dir(spark, "next-shards"), "next")
     return drawn.drop("url")
 
