@@ -14,6 +14,8 @@ share its weight in proportion. Nothing is left out or repeated.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -122,10 +124,30 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """All rows of ``docs`` in the order of :func:`mixed_order`; settings are passed on to it.
 
-    Read file after file, the written result is the mix.
+    Read file after file, the written result is the mix; :func:`stored_positions`
+    gives each row's place in it.
     """
     order = mixed_order(docs, **settings).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
                                                  F.col("place").alias("_place"), F.col("row").alias("_row"))
     rows = docs.select(F.struct("*").alias("_all"), F.col("doc_id").alias("_own"), F.col("source").cast("string").alias("_from"))
     placed = rows.join(order, F.col("_own").eqNullSafe(F.col("_id")) & F.col("_from").eqNullSafe(F.col("_source")))
     return placed.repartitionByRange("_place", "_row").sortWithinPartitions("_place", "_row").select("_all.*")
+
+
+def stored_positions(docs: DataFrame) -> DataFrame:
+    """Add ``position``, the number of rows before each row, file after file, to a table read from Parquet files.
+
+    Only the number of rows of each file comes to the driver.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+
+    def written(path: str) -> tuple[int, str]:
+        part = re.search(r"part-(\d+)[^/]*$", path)
+        return int(part[1]) if part else -1, path
+
+    counts, before, bases = dict(map(tuple, placed.groupBy("_file").count().collect())), 0, []
+    for path in sorted(counts, key=written):
+        bases.append((path, before))
+        before += counts[path]
+    bases = docs.sparkSession.createDataFrame(bases, "_file string, _base long")
+    return placed.join(F.broadcast(bases), "_file").select(*docs.columns, (F.col("_base") + F.col("_index")).alias("position"))

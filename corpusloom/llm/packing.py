@@ -13,6 +13,11 @@ documents there are. The plan is made from it by linear grouping:
 
 The plan lists runs of equally filled sequences. Every piece finds its place from
 its rank among the pieces of its length.
+
+Documents can come in an order that has to last, such as a mix of sources. Then
+each stretch of the order is packed by itself, with its runs spread over the
+stretch, pieces of a length are ranked by their document's position, and sequences
+are numbered by the positions of what they hold.
 """
 
 from __future__ import annotations
@@ -28,37 +33,50 @@ from pyspark.sql import functions as F
 
 from corpusloom.llm.shared import staged
 from corpusloom.llm.tokens import encoder, send_vocabulary
-from corpusloom.operators.ordering import hex_digits_for, prefix_scan
+from corpusloom.operators.ordering import ROWS_PER_BUCKET, hex_digits_for, prefix_scan, width_bucket
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
+# Documents in order are packed in so many stretches at most, since each needs a plan, and in
+# stretches of so many documents at least, since shorter ones leave more room in their sequences.
+STRETCHES = 8
+STRETCH_ROWS = 1_000
+
+# Parts of a stretch over which each of its runs is spread.
+PARTS = 16
+
 
 def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """Encode every document, append ``end_id`` and cut what is longer than ``capacity``.
 
     All pieces but the first are full, so a document leaves one shorter piece.
-    Null text counts as empty: its document is the end id alone.
+    Null text counts as empty: its document is the end id alone. A column
+    ``position`` (long) goes on to the pieces.
     """
+    more = ["position"] if "position" in docs.columns else []
     name = send_vocabulary(docs.sparkSession, vocabulary)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(name).encode
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            rows, row_of = [], []
+            for row, (doc_id, ids) in enumerate(zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist()))):
                 ids += end
                 total = len(ids) // 4
                 first = (total - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, total + 1, capacity)):
                     start = max(0, stop - capacity)
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    row_of.append(row)
             columns = zip(*rows) if rows else [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                  names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            carried = [c.take(pa.array(row_of, pa.int64())) for c in batch.columns[2:]]
+            yield pa.record_batch([*(pa.array(c, k) for c, k in zip(columns, kinds)), *carried],
+                                  names=["doc_id", "piece", "start", "length", "ids_crc32", *more])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text", *more).mapInArrow(
+        cut, ", ".join([PIECE_SCHEMA, *(f"{c} long" for c in more)]))
 
 
 def _fill_best(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -191,12 +209,23 @@ def plan_packing(histogram: dict[int, int], capacity: int = 1024, groups: int =
     return runs + [run for held in rooms.values() for run in held]
 
 
-def _places(runs: list[tuple[int, list[int]]]) -> dict[int, tuple[np.ndarray, ...]]:
-    """For each length, where the pieces of each range of ranks go.
+def spread(runs: list[tuple[int, list[int]]], parts: int = PARTS) -> list[tuple[int, list[int]]]:
+    """The same sequences with each run's share in each of ``parts`` parts of the plan, one part after another."""
+    found = []
+    for part in range(parts):
+        for i, (times, lengths) in enumerate(runs):
+            shift = i * 5 % parts  # so that runs of few sequences do not all fall into the same parts
+            if n := ((part + 1) * times + shift) // parts - (part * times + shift) // parts:
+                found.append((n, lengths))
+    return found
+
+
+def _places(runs: list[tuple[int, list[int]]], sequence: int = 0) -> dict[int, tuple[np.ndarray, ...]]:
+    """For each length, where the pieces of each range of ranks go; sequences count from ``sequence``.
 
     Arrays: first rank, pieces a sequence, first sequence, first offset.
     """
-    found, ranks, sequence = defaultdict(list), defaultdict(int), 0
+    found, ranks = defaultdict(list), defaultdict(int)
     for times, lengths in runs:
         offset = 0
         for length in dict.fromkeys(lengths):
@@ -208,6 +237,28 @@ def _places(runs: list[tuple[int, list[int]]]) -> dict[int, tuple[np.ndarray, ..
     return {length: tuple(np.array(x, dtype=np.int64) for x in zip(*rows)) for length, rows in found.items()}
 
 
+def _locate(pieces: DataFrame, places: dict[tuple[int, int], tuple[np.ndarray, ...]]) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with ``_stretch``, ``length`` and their ``_rank`` among these."""
+
+    def locate(stretch: pa.Array, length: pa.Array, rank: pa.Array) -> pa.Array:
+        stretch, length, rank = stretch.to_numpy(), length.to_numpy(), rank.to_numpy()
+        sequence, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
+        for part in np.unique(stretch):
+            for size in np.unique(length[stretch == part]):
+                own = (stretch == part) & (length == size)
+                first, each, base, start = places[int(part), int(size)]
+                at = np.searchsorted(first, rank[own], side="right") - 1
+                beyond = rank[own] - first[at]
+                sequence[own] = base[at] + beyond // each[at]
+                offset[own] = start[at] + beyond % each[at] * size
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], names=["sequence_id", "offset"])
+
+    locate.__annotations__ = {"stretch": pa.Array, "length": pa.Array, "rank": pa.Array, "return": pa.Array}
+    place = F.arrow_udf(locate, "struct<sequence_id: long, offset: long>")
+    return (pieces.withColumn("_place", place("_stretch", "length", "_rank"))
+            .select("*", "_place.sequence_id", "_place.offset").drop("_place", "_stretch", "_rank"))
+
+
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``).
 
@@ -216,28 +267,39 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     pieces of each length comes to the driver.
     """
     counted = {int(r[0]): int(r[1]) for r in pieces.groupBy("length").count().collect()}
-    places = _places(plan_packing(counted, capacity))
-
-    def locate(length: pa.Array, rank: pa.Array) -> pa.Array:
-        length, rank = length.to_numpy(), rank.to_numpy()
-        sequence, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
-        for size in np.unique(length):
-            own = length == size
-            first, each, base, start = places[int(size)]
-            at = np.searchsorted(first, rank[own], side="right") - 1
-            beyond = rank[own] - first[at]
-            sequence[own] = base[at] + beyond // each[at]
-            offset[own] = start[at] + beyond % each[at] * size
-        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], names=["sequence_id", "offset"])
-
-    locate.__annotations__ = {"length": pa.Array, "rank": pa.Array, "return": pa.Array}
+    places = {(0, length): found for length, found in _places(plan_packing(counted, capacity)).items()}
     digits = hex_digits_for(max(counted.values(), default=0))
-    keyed = pieces.withColumn("_key", F.md5(F.concat_ws(":", "doc_id", "piece")))
+    keyed = pieces.withColumn("_key", F.md5(F.concat_ws(":", "doc_id", "piece"))).withColumn("_stretch", F.lit(0).cast("long"))
     ranked = prefix_scan(keyed, ["_key", "doc_id", "piece"], F.conv(F.substring("_key", 1, digits), 16, 10).cast("long"),
                          ["length"], pos="_rank")
-    place = F.arrow_udf(locate, "struct<sequence_id: long, offset: long>")
-    return (ranked.withColumn("_place", place("length", "_rank"))
-            .select(*[c for c in pieces.columns], "_place.sequence_id", "_place.offset"))
+    return _locate(ranked.drop("_key"), places)
+
+
+def pack_in_order(pieces: DataFrame, capacity: int = 1024, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Like :func:`pack`, for pieces with the ``position`` of their document: sequences keep to that order.
+
+    Positions count from 0 without large gaps. A sequence holds pieces of one
+    stretch only, and ``sequence_id`` follows the mean position of its tokens.
+    """
+    rows = (pieces.agg(F.max("position")).first()[0] or 0) + 1
+    stretch_rows = max(stretch_rows, -(-rows // STRETCHES))
+    keyed = pieces.withColumn("_stretch", F.floor(F.col("position") / stretch_rows).cast("long"))
+    counted: dict[int, dict[int, int]] = defaultdict(dict)
+    for stretch, length, n in keyed.groupBy("_stretch", "length").count().collect():
+        counted[stretch][length] = n
+    places, sequences = {}, 0
+    for stretch, lengths in sorted(counted.items()):
+        runs = spread(plan_packing(lengths, capacity))
+        places |= {(stretch, length): found for length, found in _places(runs, sequences).items()}
+        sequences += sum(n for n, _ in runs)
+
+    width = min(ROWS_PER_BUCKET, -(-rows // 256))
+    ranked = prefix_scan(keyed, ["position", "piece"], width_bucket("position", width), ["_stretch", "length"], pos="_rank")
+    located = staged(_locate(ranked, places).withColumnRenamed("sequence_id", "_sequence"), "places")
+    middle = F.sum(F.col("position").cast("double") * F.col("length")) / F.sum("length")
+    held = located.groupBy("_sequence").agg(middle.alias("_middle"))
+    numbered = prefix_scan(held, ["_middle", "_sequence"], width_bucket("_middle", width), pos="sequence_id")
+    return located.join(numbered.drop("_middle"), "_sequence").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
@@ -247,6 +309,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity:
     counts the document's ids before the piece; ``ids_crc32`` is over the
     piece's ids as little-endian unsigned 32-bit integers. Rows that repeat an
     id or have none are documents of their own. An empty table gives no rows.
+    With a column ``position``, sequences keep to the order of documents that it gives.
     """
     pieces = staged(cut_pieces(docs, vocabulary, end_id, capacity), "pieces")
-    return pack(pieces, capacity).withColumn("length", F.col("length").cast("long"))
+    packed = pack_in_order(pieces, capacity).drop("position") if "position" in pieces.columns else pack(pieces, capacity)
+    return packed.withColumn("length", F.col("length").cast("long"))

@@ -11,7 +11,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from corpusloom.llm import host_text, packing, small_world, token_files
+from corpusloom.llm import host_text, mixing, packing, small_world, token_files
+from corpusloom.llm.shared import staged
 from corpusloom.llm.tokens import PieceEncoder
 from corpusloom.session import fresh_dir
 
@@ -103,6 +104,42 @@ def test_packed_documents_fill_sequences_without_gaps(docs, vocabulary, expected
     assert packing.pack_documents(docs.where("false"), vocabulary).count() == 0
 
 
+def test_packed_sequences_keep_the_mix_of_sources(spark, vocabulary):
+    rng = random.Random(5)
+    rows = [(i, "word " * rng.randint(20, 700), "rare" if i % 10 == 0 else "hot") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = staged(mixing.mix(docs, weights={"hot": 1.0, "rare": 1.0}, block_rows=4), "test-mix")
+    placed = mixing.stored_positions(mixed)
+    order = {r["doc_id"]: r["position"] for r in placed.select("doc_id", "position").collect()}
+    assert sorted(order.values()) == list(range(3000))
+    # both sources have half of the mix until the 300 rare documents are used up, after a fifth of it
+    cut = staged(packing.cut_pieces(placed, vocabulary, 2), "test-pieces")
+    pieces = packing.pack_in_order(cut, stretch_rows=600).collect()
+    last, tokens = max(r["sequence_id"] for r in pieces), Counter()
+    for r in pieces:
+        tokens[5 * r["sequence_id"] // (last + 1), rows[r["doc_id"]][2]] += r["length"]
+    shares = [tokens[fifth, "rare"] / (tokens[fifth, "rare"] + tokens[fifth, "hot"]) for fifth in range(5)]
+    assert 0.45 < shares[0] < 0.55 and max(shares[1:]) < 0.02
+
+
+@pytest.mark.parametrize("stretch_rows", [100, 10_000])
+def test_packing_in_order_fills_sequences_from_one_stretch(spark, stretch_rows):
+    rng = random.Random(6)
+    rows = [(i, p, rng.randint(1, 1024), i) for i in range(800) for p in range(1 + (i % 9 == 0))]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length int, position long")
+    sequences = defaultdict(list)
+    for r in packing.pack_in_order(pieces, stretch_rows=stretch_rows).collect():
+        sequences[r["sequence_id"]].append((r["offset"], r["length"], r["position"], r["piece"]))
+    assert sorted((i, p, n, i) for held in sequences.values() for _, n, i, p in held) == sorted(rows)
+    assert sorted(sequences) == list(range(len(sequences)))
+    for held in sequences.values():
+        assert [at for at, *_ in sorted(held)] == [sum(n for _, n, *_ in sorted(held)[:k]) for k in range(len(held))]
+        assert sum(n for _, n, *_ in held) <= 1024
+        assert len({i // stretch_rows for _, _, i, _ in held}) == 1
+    middles = [sum(n * i for _, n, i, _ in sequences[s]) / sum(n for _, n, _, _ in sequences[s]) for s in sorted(sequences)]
+    assert middles == sorted(middles)
+
+
 def test_search_finds_true_neighbours(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(600, 16)).astype(np.float32)
