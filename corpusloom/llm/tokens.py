@@ -36,7 +36,8 @@ TOGETHER = 500_000
 class PieceEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers, from a byte-level BPE file.
 
-    Strings of special tokens inside a text are ordinary text.
+    They are the ids that the library gives by default, so the string of an added
+    token inside a text is that token. Texts with such strings are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -44,7 +45,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.line_break = self._whole("\n")[0]
 
@@ -72,7 +74,7 @@ class PieceEncoder:
                 group.append(texts[at] or "")
                 size += len(group[-1])
                 at += 1
-            cut = [_PIECES.findall(t) if _KNOWN.fullmatch(t) else None for t in group]
+            cut = [_PIECES.findall(t) if _KNOWN.fullmatch(t) and not self.added.search(t) else None for t in group]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             new = set().union(*filter(None, cut)).difference(self.known)

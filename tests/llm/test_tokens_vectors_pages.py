@@ -16,7 +16,7 @@ from corpusloom.llm.shared import staged
 from corpusloom.llm.tokens import PieceEncoder
 from corpusloom.session import fresh_dir
 
-TEXTS = ["The quick brown fox", None, "", "''s 's'll  a\n\n b  ", "é½ ²³x — “q”", "<|endoftext|> a", "日本 語 text", " ", "\r\n\r\n x\ny",
+TEXTS = ["The quick brown fox", None, "", "''s 's'll  a\n\n b  ", "é½ ²³x — “q”", "<|endoftext|> a", "b <|endoftext|>c", "日本 語 text", " ", "\r\n\r\n x\ny",
          "nbsp\xa0here", "word " * 3000, "The quick brown fox"]
 
 
@@ -35,7 +35,6 @@ def expected(vocabulary):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(vocabulary)
-    library.encode_special_tokens = True
     return {3 * i: np.array([*library.encode(t or "", add_special_tokens=False).ids, 2], dtype="<u4") for i, t in enumerate(TEXTS)}
 
 
