@@ -144,8 +144,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     """Train on at most ``per_language`` documents of each language, one window from each.
 
     Documents are drawn by a hash of their text and the window's place by the
-    same hash, so that beginnings do not count more than the rest. Rows with null
-    language or text are left out. Without any row there is no network.
+    same hash, so that beginnings do not count more than the rest. Copies of a text
+    count once for each language. Rows with null language or text are left out. Without any row there is no network.
     """
     text = F.col(text_col)
     key = F.xxhash64(text)
@@ -153,6 +153,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
              .select(F.col(lang_col).alias("lang"), key.alias("key"),
                      F.substring(text, F.pmod(key, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1,
                                  F.lit(WINDOW)).alias("part"))
+             .dropDuplicates(["lang", "key"])
              .withColumn("share", F.pmod("key", F.lit(SHARES)))
              # the first of each share, then the first of these: no task gets all rows of a language
              .withColumn("n", F.row_number().over(Window.partitionBy("lang", "share").orderBy("key", "part")))

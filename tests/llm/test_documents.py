@@ -178,6 +178,15 @@ def test_language_of_held_out_texts(spark):
     assert byte_language.identify(docs.where("false")).count() == 0
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    rows = [(f"text {i % 40 if i < 80 else 7}", "xx") for i in range(400)] + [("text 7", "yy")]
+    seen = {}
+    monkeypatch.setattr(byte_language, "train", lambda windows, targets, languages: seen.update(windows=windows, targets=targets))
+    byte_language.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=30)
+    own = seen["windows"][seen["targets"] == 0]
+    assert len(own) == 30 == len({w.tobytes() for w in own}) and (seen["targets"] == 1).sum() == 1
+
+
 def test_factor_machine_equals_sum_over_pairs():
     rng = np.random.default_rng(1)
     machine = factor_quality.FactorMachine(0.1, rng.normal(size=50), rng.normal(size=(50, 4)))
