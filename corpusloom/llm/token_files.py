@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """Encode all documents, each followed by ``end_id``, into token files under ``path``.
 
     Null text counts as empty. The dictionary learns from ``sample`` documents
-    at most. Ids that do not fit ``id_bytes`` stop the job.
+    at most, drawn from the whole table by a hash of their id. Ids that do not fit ``id_bytes`` stop the job.
     """
     spark = docs.sparkSession
     name = send_vocabulary(spark, vocabulary)
@@ -83,7 +83,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         for batch in batches:
             yield pa.record_batch([pa.array([raw for _, raw in serialized(batch.column(1).to_pylist())], pa.binary())], ["ids"])
 
-    dictionary = train_dictionary([bytes(r[0]) for r in docs.limit(sample).mapInArrow(samples, "ids binary").collect()])
+    # hashes first, so that no texts but the sample's are moved
+    key = F.xxhash64("doc_id")
+    last = max((r[0] for r in docs.select(key.alias("key")).orderBy("key").limit(sample).collect()), default=0)
+    drawn = docs.where(key <= last).limit(sample)
+    dictionary = train_dictionary([bytes(r[0]) for r in drawn.mapInArrow(samples, "ids binary").collect()])
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress

@@ -63,6 +63,14 @@ def test_token_files_hold_all_ids(spark, docs, vocabulary, expected):
     assert all((found[i] == expected[i]).all() for i in (0, 18, 30))
 
 
+def test_dictionary_learns_from_the_whole_table(spark, vocabulary, monkeypatch):
+    train, seen = token_files.train_dictionary, []
+    monkeypatch.setattr(token_files, "train_dictionary", lambda samples: seen.extend(samples) or train(samples))
+    docs = spark.createDataFrame([(i, "early" if i < 500 else "late") for i in range(1000)], "doc_id long, text string")
+    token_files.write_token_files(docs.coalesce(1), fresh_dir(spark, "test-tokens"), vocabulary, sample=100)
+    assert len(seen) == 100 and min(Counter(seen).values()) > 25 and len(set(seen)) == 2
+
+
 @pytest.mark.parametrize("lengths", [[5], [1024] * 7, [400] * 50 + [500] * 50 + [1] * 9, "spread", "middle"])
 def test_plan_holds_every_piece(lengths):
     rng = random.Random(1)
