@@ -49,3 +49,20 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(
                 edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct())
         before = now
+
+
+# Keys with more than this share of all rows are joined apart from the others.
+HEAVY_SHARE = 0.001
+
+
+def joined_to_unique(rows: DataFrame, others: DataFrame, keys: list[str], matches: str, value: str) -> DataFrame:
+    """``rows`` with column ``value`` of the row in ``others`` that has the same keys; all have one.
+
+    ``others`` has each key once, and in ``matches`` how many of ``rows`` have it. A key
+    with more than a thousandth of all rows would fill one task of a shuffle.
+    There are fewer than a thousand of these, so they are sent to all tasks.
+    """
+    limit = HEAVY_SHARE * rows.count()
+    heavy = F.broadcast(others.where(F.col(matches) > limit).select(*keys, value))
+    rest = others.where(F.col(matches) <= limit).select(*keys, value)
+    return rows.join(heavy, keys).unionByName(rows.join(heavy, keys, "left_anti").join(rest, keys))
