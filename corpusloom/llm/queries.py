@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusloom.llm import (byte_language, factor_quality, host_text, mixing, packing, quality_rules, ring_shards,
-                            simhash, small_world, token_files)
+                            secret_scan, simhash, small_world, stratified_search, token_files)
 from corpusloom.llm.shared import staged
 from corpusloom.session import read_table
 
@@ -78,3 +78,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document when sources are mixed by their target weights."""
     return mixing.mixed_order(read_table(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark passage."""
+    return stratified_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document, and a digest of what the base rules find."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    base = F.filter("secrets", lambda s: s["rule"] < len(secret_scan.BASE_RULES))
+    counts = [secret_scan.of_rule(n).alias(f"n_{rule.kind}") for n, rule in enumerate(secret_scan.BASE_RULES)]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written(base), 256).alias("base_sha256"),
+                        secret_scan.written(F.col("secrets")).alias("spans"))
