@@ -63,8 +63,22 @@ def object_text(line: str | Column, field: str = "text") -> Column:
     return F.struct(kind.alias("kind"), read["text"].alias("text"))
 
 
+def record_fields(line: str | Column, fields: list[str]) -> Column:
+    """Struct of a JSON object's ``fields`` as strings: numbers as written, arrays and objects as JSON.
+
+    A field that is missing or null is null, and so are all fields of a blank
+    line. A line that is not a JSON object fails the job with what it begins with.
+    """
+    return _reader(fields, "strict")(_c(line))
+
+
 def _parser(field: str, lenient: bool):
-    """Arrow function from lines to ``(status, text)``; ``lenient`` gives the text of bad_type lines too.
+    """Arrow function from lines to ``(status, text)``; ``lenient`` gives the text of bad_type lines too."""
+    return _reader([field], "lenient" if lenient else "typed")
+
+
+def _reader(fields: list[str], mode: str):
+    """Arrow function from lines to ``(status, text)`` of one field, or to all fields if ``mode`` is strict.
 
     Everything that it uses is inside it, so workers need no copy of this package.
     """
@@ -78,7 +92,23 @@ def _parser(field: str, lenient: bool):
     def reject(name: str):
         raise ValueError(f"{name} is not JSON")
 
-    def read(line: str | None, scan: Callable[[str], object]) -> tuple[str, str | None]:
+    def whole(text: str) -> str:
+        return str(text) if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    def written(value) -> str:
+        """A parsed value as compact JSON, its numbers as they were."""
+        if isinstance(value, Digits):
+            return str(value)
+        if isinstance(value, list):
+            return f"[{','.join(map(written, value))}]"
+        if isinstance(value, dict):
+            return f"{{{','.join(f'{written(k)}:{written(v)}' for k, v in value.items())}}}"
+        return json.dumps(whole(value) if isinstance(value, str) else value, ensure_ascii=False)
+
+    def as_text(value) -> str | None:
+        return None if value is None else whole(value) if isinstance(value, str) else written(value)
+
+    def record_of(line: str | None, scan: Callable[[str], object]) -> tuple[str, dict | None]:
         line = (line or "").removesuffix("\r")
         if not line.strip(" \t\n\r\x0b\x0c"):
             return "blank", None
@@ -86,23 +116,36 @@ def _parser(field: str, lenient: bool):
             record = scan(line)
         except (ValueError, RecursionError):
             return "bad_json", None
-        if not isinstance(record, dict):
-            return "not_object", None
-        if field not in record:
+        return ("object", record) if isinstance(record, dict) else ("not_object", None)
+
+    def status_and_text(line: str | None, scan: Callable[[str], object]) -> tuple[str, str | None]:
+        status, record = record_of(line, scan)
+        if record is None:
+            return status, None
+        if fields[0] not in record:
             return "missing_text", None
-        text = record[field]
+        text = record[fields[0]]
         if text is None:
             return "null_text", None
         if isinstance(text, str):
-            return "ok", str(text) if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-        if not lenient:
-            return "bad_type", None
-        return "bad_type", json.dumps(json.loads(line)[field], ensure_ascii=False, separators=(",", ":"))
+            return "ok", whole(text)
+        try:
+            return "bad_type", written(text) if mode == "lenient" else None
+        except RecursionError:
+            return "bad_json", None
+
+    def all_fields(line: str | None, scan: Callable[[str], object]) -> tuple[str | None, ...]:
+        status, record = record_of(line, scan)
+        if record is None and status != "blank":
+            raise ValueError(f"not a JSON object ({status}): {line[:80]!r}")
+        return tuple(as_text((record or {}).get(f)) for f in fields)
+
+    names, read = (fields, all_fields) if mode == "strict" else (["status", "text"], status_and_text)
 
     def parse(lines: pa.Array) -> pa.Array:
         scan = json.JSONDecoder(parse_int=Digits, parse_float=Digits, parse_constant=reject).decode
-        found = list(zip(*(read(line, scan) for line in lines.to_pylist()))) or [[], []]
-        return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in found], names=["status", "text"])
+        found = list(zip(*(read(line, scan) for line in lines.to_pylist()))) or [[] for _ in names]
+        return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in found], names=names)
 
     parse.__annotations__ = {"lines": pa.Array, "return": pa.Array}
-    return F.arrow_udf(parse, "struct<status: string, text: string>")
+    return F.arrow_udf(parse, "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">")

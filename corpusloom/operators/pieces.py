@@ -17,6 +17,8 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusloom.session import ship_package
+
 SPACE = "▁"
 BOS_ID, EOS_ID, BYTE_OFFSET = 1, 2, 3
 
@@ -34,6 +36,7 @@ class PieceVocabulary:
             raise ValueError("a piece goes on after a space")
         self.pieces = pieces
         self.known: dict[str, list[int]] = {}
+        self.names: dict[int, bytes] = {}
 
     def _merge(self, stretch: str) -> list[int]:
         parts: list[str | None] = list(stretch)
@@ -76,6 +79,34 @@ class PieceVocabulary:
             ids += found
         return ids
 
+    def decode(self, ids: list[int]) -> str:
+        """The text of ids: neighbouring byte ids are read together, special tokens give nothing.
+
+        U+2581 becomes a space, and the space that encoding puts before a text is taken off.
+        """
+        if not self.names:
+            self.names = {i: p.encode() for p, i in self.pieces.items()}
+            self.names |= {b + BYTE_OFFSET: bytes([b]) for b in range(256)}
+        text = b"".join([self.names.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        return text.replace(SPACE, " ").removeprefix(" ")
+
+
+def piece_text(ids: str | Column, piece_vocab: DataFrame) -> Column:
+    """The text of an id column; see :meth:`PieceVocabulary.decode`."""
+    import pyarrow as pa
+
+    ship_package(piece_vocab.sparkSession)
+    pieces = {r["piece"]: int(r["piece_id"]) for r in piece_vocab.select("piece", "piece_id").collect()}
+    held: list[PieceVocabulary] = []
+
+    def decode(lists: pa.Array) -> pa.Array:
+        if not held:
+            held.append(PieceVocabulary(pieces))
+        return pa.array([None if ids is None else held[0].decode(ids) for ids in lists.to_pylist()], pa.string())
+
+    decode.__annotations__ = {"lists": pa.Array, "return": pa.Array}
+    return F.arrow_udf(decode, "string")(F.col(ids) if isinstance(ids, str) else ids)
+
 
 def piece_ids(text: str | Column, piece_vocab: DataFrame) -> Column:
     """Ids of a text column: BOS, the text's ids and, for non-empty text, EOS.
@@ -84,6 +115,7 @@ def piece_ids(text: str | Column, piece_vocab: DataFrame) -> Column:
     """
     import pyarrow as pa
 
+    ship_package(piece_vocab.sparkSession)
     pieces = {r["piece"]: int(r["piece_id"]) for r in piece_vocab.select("piece", "piece_id").collect()}
     held: list[PieceVocabulary] = []
 

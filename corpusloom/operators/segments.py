@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusloom.operators.ordering import prefix_scan, width_bucket
-from corpusloom.session import shared_dir
+from corpusloom.session import fresh_dir
 
 # Order buckets for stored segments: start offsets div 2^20 tokens.
 START_BUCKET_TOKENS = 1 << 20
@@ -67,13 +67,19 @@ def canonical_segments(token_files: DataFrame) -> DataFrame:
     Output: ``file_name, tokenizer, dtype, start, n_ids, ids``; ``(file_name,
     start)`` is unique and the rows of a file tile ``[0, total)``.
     """
-    # the offsets read the clean segments twice (bucket totals, then rows): deduplicating the
-    # arrays is a sort-based shuffle of every token, so it runs once into the checkpoint folder
-    shared_dir(token_files.sparkSession)
-    clean = clean_segments(token_files).checkpoint(eager=True)
-    placed = stream_offsets(clean, ["file_name"], out="_offset")
-    return placed.select("file_name", "tokenizer", "dtype", F.col("_offset").alias("start"),
-                         F.size("ids").cast("long").alias("n_ids"), "ids")
+    spark = token_files.sparkSession
+    key = ["file_name", "start", "n_ids", "_h1", "_h2"]
+    keyed = token_files.where(F.size("ids") > 0).select(
+        "file_name", "tokenizer", "dtype", "start", "ids", F.size("ids").cast("long").alias("n_ids"),
+        F.xxhash64("ids").alias("_h1"), F.hash("ids").alias("_h2"))
+    # repeats and offsets follow from small rows, one for each segment; arrays move once at most
+    copies = keyed.groupBy(*key).agg(F.count("*").alias("_copies"))
+    path = fresh_dir(spark, "segment-offsets")
+    prefix_scan(copies, ["start", "n_ids", "_h1", "_h2"], width_bucket("start", START_BUCKET_TOKENS), ["file_name"], pos=None,
+                sum_of="n_ids", start="_offset").write.parquet(path)
+    placed = keyed.join(spark.read.parquet(path), key)
+    once = placed.where("_copies = 1").unionByName(placed.where("_copies > 1").dropDuplicates(key))
+    return once.select("file_name", "tokenizer", "dtype", F.col("_offset").alias("start"), "n_ids", "ids")
 
 
 def split_at_grid(segments: DataFrame, size: int, group: Sequence[str] = ("file_name",), ids_col: str = "ids",

@@ -127,11 +127,13 @@ def train_streams(token_files: DataFrame, prefix: str = "train") -> DataFrame:
 
 
 def file_streams(token_files: DataFrame) -> DataFrame:
-    """Per file: tokenizer, stored type, stream length and largest id of its clean segments."""
-    per_seg = segment_facts(token_files, dtype=F.col("dtype"), max_id=F.array_max("ids"), min_id=F.array_min("ids"))
+    """Per file: tokenizer, stored type, stream length, range of ids and ids above 32,767 of its clean segments."""
+    per_seg = segment_facts(token_files, dtype=F.col("dtype"), max_id=F.array_max("ids"), min_id=F.array_min("ids"),
+                            over=count_where("ids", lambda x: x > INT16_MAX))
     return per_seg.groupBy("file_name").agg(
         F.min("tokenizer").alias("tokenizer"), F.min("dtype").alias("dtype"),
-        F.sum("n_ids").cast("long").alias("n_tokens"), F.max("max_id").alias("max_id"), F.min("min_id").alias("min_id"))
+        F.sum("n_ids").cast("long").alias("n_tokens"), F.max("max_id").alias("max_id"), F.min("min_id").alias("min_id"),
+        F.sum("over").cast("long").alias("n_over_int16"))
 
 
 def id_frequencies(token_files: DataFrame) -> DataFrame:

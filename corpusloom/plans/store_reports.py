@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
-from functools import reduce
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corpusloom.operators import stores
 from corpusloom.operators.segments import canonical_segments, chunk_stream
 from corpusloom.operators.tokenfiles import file_streams
 from corpusloom.session import fresh_dir, read_table
+from corpusloom.sources.commits import CommitLog
 
 _CLEAN = "(SELECT DISTINCT ON (file_name, start, ids) * FROM token_files WHERE len(ids) > 0)"
 
@@ -87,59 +88,79 @@ def append_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return stores.append_audit(_log(spark, root), _files(spark, root))
 
 
-MANIFEST_SCHEMA = ("store string, append_id string, file_name string, committed_at timestamp, start bigint, "
-                   "n_tokens bigint, end bigint")
+PLACED = ("store string, append_id string, file_name string, committed_at timestamp, start bigint, "
+          "n_tokens bigint, end bigint")
+REFUSED = ("append_id string, store string, file_name string, committed_at timestamp, reason string, max_id int, "
+           "n_over bigint")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+def _committed(spark: SparkSession, path: str, part: str, schema: str) -> DataFrame:
+    """One table of all committed extensions of the stores under ``path``."""
+    folders = [os.path.join(path, entry["extension"], part) for entry in CommitLog(os.path.join(path, "commits")).entries()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """The applied appends that the manifests of the stores under ``path`` list; none if there are no stores."""
-    folder = os.path.join(path, "manifest")
-    if not _exists(spark, folder):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).json(folder).select("store", "append_id", "file_name", "committed_at",
-                                                                  "start", "n_tokens", "end")
+    """The applied appends of the stores under ``path``, with their places; none if there are no stores."""
+    return _committed(spark, path, "placed", PLACED)
+
+
+def read_rejections(spark: SparkSession, path: str) -> DataFrame:
+    """The appends that the stores under ``path`` refused, once each, with the reason."""
+    return _committed(spark, path, "rejected", REFUSED)
 
 
 def extend_stores(log: DataFrame, token_files: DataFrame, path: str) -> DataFrame:
     """Apply the appends of the log that the stores under ``path`` do not hold yet; returns their placements.
 
-    New appends follow a store's current end in commit order. Stored segments
-    and manifests stay as they are. Under ``path`` lie ``segments/store=NAME``
-    (rows ``append_id, start, ids`` with offsets in the store), the same for
-    ``/compact`` stores with 16-bit ids in ``compact/``, ``rejected/`` (appends
-    refused, with the reason) and ``manifest/store=NAME``, each store's list of
-    applied appends. Manifests are written last, and readers trust only what
-    they list, so a run that stops midway adds nothing and can be repeated.
+    New appends follow a store's current end in commit order. What stores hold
+    stays as it is. An extension writes into a folder of its own: ``segments/`` (rows
+    ``store, append_id, start, ids`` with offsets in the store), the same with 16-bit ids
+    for ``/compact`` stores in ``compact/``, ``placed/`` and ``rejected/``. One entry in ``commits/``
+    then makes it visible, last and all at once. So a run that stops anywhere adds
+    nothing and can be repeated, and of two runs at the same time the later one
+    finds its number taken and starts again from what the other has added.
     """
     spark = log.sparkSession
+    commits = CommitLog(os.path.join(path, "commits"))
+    facts = fresh_dir(spark, "file-streams")
+    file_streams(token_files).write.parquet(facts)
+    streams = spark.read.parquet(facts)
+    while True:
+        number, extension = len(commits.entries()) + 1, f"extensions/{uuid.uuid4().hex}"
+        placed = _write_extension(log, token_files, streams, path, os.path.join(path, extension))
+        if commits.add(number, {"extension": extension}):
+            return placed
+
+
+def _write_extension(log: DataFrame, token_files: DataFrame, streams: DataFrame, path: str, folder: str) -> DataFrame:
+    """Write what the log adds to the stores as they are now; returns its placements."""
+    spark = log.sparkSession
     held = read_manifests(spark, path)
     ends = held.groupBy("store").agg(F.max("end").alias("_end"))
-    run = fresh_dir(spark, "placements")
-    streams = file_streams(token_files)
-    new = log.join(held.select("append_id").distinct(), "append_id", "left_anti")
+    known = held.select("append_id").unionByName(read_rejections(spark, path).select("append_id"))
+    new = log.join(known, "append_id", "left_anti")
     placed = stores.placements_from_streams(new, streams).join(ends, "store", "left")
     shift = F.coalesce("_end", F.lit(0))
     placed.select("store", "append_id", "file_name", "committed_at", (F.col("start") + shift).alias("start"), "n_tokens",
-                  (F.col("end") + shift).alias("end")).write.parquet(run)
-    placed = spark.read.parquet(run)
+                  (F.col("end") + shift).alias("end")).write.parquet(os.path.join(folder, "placed"))
+    placed = spark.read.schema(PLACED).parquet(os.path.join(folder, "placed"))
+    refused = stores.decided_from_streams(new, streams).where("rejected")
+    refused.select("append_id", "store", "file_name", "committed_at", "reason", "max_id",
+                   F.col("n_over_int16").alias("n_over")).write.parquet(os.path.join(folder, "rejected"))
 
     shifted = store_segments(placed, token_files)
     compact = F.col("store").endswith(stores.COMPACT_SUFFIX)
-    for folder, rows in (("segments", shifted.where(~compact)),
-                         ("compact", shifted.where(compact).withColumn("ids", F.col("ids").cast("array<smallint>")))):
-        (rows.repartitionByRange("store", "start").write.mode("append").partitionBy("store")
-         .parquet(os.path.join(path, folder)))
-    refused = os.path.join(path, "rejected")
-    rejected = stores.decided_from_streams(new, streams).where(F.col("rejected"))
-    if _exists(spark, refused):  # each is reported once, however often the log is applied
-        rejected = rejected.join(spark.read.parquet(refused).select("append_id"), "append_id", "left_anti")
-    rejected.select("store", "append_id", "file_name", "committed_at", "reason").write.mode("append").parquet(refused)
-    placed.repartitionByRange("store", "start").write.mode("append").partitionBy("store").json(os.path.join(path, "manifest"))
+    written = 0
+    for part, rows in (("segments", shifted.where(~compact)),
+                       ("compact", shifted.where(compact).withColumn("ids", F.col("ids").cast("array<smallint>")))):
+        counted = Observation()
+        (rows.repartitionByRange("store", "start").observe(counted, F.coalesce(F.sum(F.size("ids")), F.lit(0)).alias("tokens"))
+         .write.parquet(os.path.join(folder, part)))
+        written += counted.get["tokens"]
+    planned = placed.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    if written != planned:
+        raise ValueError(f"{written} tokens were written where the log adds {planned}")
     return placed
 
 
@@ -151,14 +172,11 @@ def store_segments(placed: DataFrame, token_files: DataFrame) -> DataFrame:
 
 
 def stored_segments(spark: SparkSession, path: str) -> DataFrame:
-    """Segments of all stores under ``path`` that their manifests list, with 32-bit ids."""
-    folders = [f for f in ("segments", "compact") if _exists(spark, os.path.join(path, f))]
-    schema = "append_id string, start bigint, ids array<{}>, store string"
-    kinds = {"segments": "int", "compact": "smallint"}
-    rows = [spark.read.schema(schema.format(kinds[f])).parquet(os.path.join(path, f))
-            .withColumn("ids", F.col("ids").cast("array<int>")) for f in folders]
-    listed = read_manifests(spark, path).select("store", "append_id")
-    return reduce(DataFrame.unionByName, rows).join(listed, ["store", "append_id"], "left_semi")
+    """Segments of all stores under ``path``, with 32-bit ids."""
+    schema = "store string, append_id string, start bigint, ids array<{}>"
+    narrow = _committed(spark, path, "compact", schema.format("smallint"))
+    return _committed(spark, path, "segments", schema.format("int")).unionByName(
+        narrow.withColumn("ids", F.col("ids").cast("array<int>")))
 
 
 def read_stores(spark: SparkSession, path: str, size: int = 65_536) -> DataFrame:
@@ -188,3 +206,20 @@ def read_token_store(spark: SparkSession, root: str) -> DataFrame:
     extend_stores(_log(spark, root), _files(spark, root), path)
     check_stores(spark, path, _files(spark, root))
     return read_stores(spark, path)
+
+
+STORE_REJECTIONS_SQL = f"""
+SELECT append_id, store, file_name, committed_at, 'id_over_int16' AS reason, max_id::INTEGER AS max_id, n_over::BIGINT AS n_over
+FROM ({DECIDED_APPENDS_SQL})
+JOIN (SELECT file_name, sum(len(list_filter(ids, lambda x: x > 32767))) AS n_over FROM {_CLEAN} GROUP BY 1) USING (file_name)
+JOIN (SELECT file_name, max(list_max(ids)) AS max_id FROM {_CLEAN} GROUP BY 1) USING (file_name)
+WHERE rejected
+"""
+
+
+def store_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Appends that stores refuse, from stores to which the whole append log was applied three times."""
+    path = fresh_dir(spark, "token-stores")
+    for _ in range(3):
+        extend_stores(_log(spark, root), _files(spark, root), path)
+    return read_rejections(spark, path)

@@ -32,13 +32,15 @@ import io
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
-                                    WriterCommitMessage)
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, GreaterThan,
+                                    GreaterThanOrEqual, In, InputPartition, LessThan, LessThanOrEqual, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
 from corpusloom.session import ship_package
@@ -221,6 +223,21 @@ class TokenReader(DataSourceReader):
         self.manifest = options["manifest"]
         self.segment = int(options.get("segment_tokens", 65536))
         self.partition_tokens = int(options.get("partition_tokens", 1 << 24))
+        self.names: set[str] | None = None
+        self.first, self.last = 0, None
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Note which files and starts are asked for, so that no others are opened; Spark filters the rows."""
+        for f in filters:
+            if isinstance(f, EqualTo | In) and f.attribute == ("file_name",):
+                wanted = {f.value} if isinstance(f, EqualTo) else set(f.value)
+                self.names = wanted if self.names is None else self.names & wanted
+            elif getattr(f, "attribute", None) == ("start",):
+                if isinstance(f, EqualTo | GreaterThan | GreaterThanOrEqual):
+                    self.first = max(self.first, f.value)
+                if isinstance(f, EqualTo | LessThan | LessThanOrEqual):
+                    self.last = f.value if self.last is None else min(self.last, f.value)
+            yield f
 
     def partitions(self) -> list[TokenRange]:
         # shards are named <original file>/<shard number>.<ext>; offsets follow from their sizes
@@ -234,21 +251,27 @@ class TokenReader(DataSourceReader):
         parts: list[TokenRange] = []
         step = max(self.segment, (self.partition_tokens // self.segment) * self.segment)
         for file_name, shards in sorted(by_file.items()):
+            if self.names is not None and file_name not in self.names:
+                continue
             shards.sort(key=lambda r: os.path.basename(r["name"]))
-            offset = 0
-            for s in shards:
-                s["start"] = offset
-                offset += s["n_items"]
-            for lo in range(0, offset, step):
-                hi = min(offset, lo + step)
-                pieces = [s for s in shards if s["start"] < hi and s["start"] + s["n_items"] > lo]
+            ends = list(accumulate(s["n_items"] for s in shards))
+            for shard, end in zip(shards, ends):
+                shard["start"] = end - shard["n_items"]
+            # rows begin at multiples of the segment, the first asked for at or before `first`
+            stop = ends[-1] if self.last is None else min(ends[-1], (self.last // self.segment + 1) * self.segment)
+            for lo in range(self.first // self.segment * self.segment, stop, step):
+                hi = min(stop, lo + step)
+                pieces = shards[bisect_right(ends, lo):bisect_left(ends, hi) + 1]
                 parts.append(TokenRange(file_name, lo, hi, self.segment, pieces))
         return parts
 
-    def read(self, partition: TokenRange) -> Iterator:
+    def read(self, partition: TokenRange | None) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
+        if partition is None:  # no file fits the filters
+            return
+
         def read_span(lo: int, hi: int) -> np.ndarray:
             out = []
             for s in partition.pieces:
@@ -299,8 +322,9 @@ class TokensDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make both formats available in ``spark``."""
+    """Make both formats available in ``spark``, and let it hand filters to them."""
     ship_package(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(FilesDataSource)
     spark.dataSource.register(TokensDataSource)
 
@@ -320,15 +344,20 @@ def _remove_piece_folders(root: str, name: str) -> None:
         folder = os.path.dirname(folder)
 
 
-def _write_jsonl_last(path: str, rows: list[dict]) -> None:
-    """Write ``rows`` as JSON lines under a temporary name, then move it into place."""
+def write_whole(path: str, text: str) -> None:
+    """Write a small text file under a temporary name, then move it into place."""
     tmp = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp")
     with open(tmp, "w", encoding="utf-8") as fh:
-        for r in sorted(rows, key=lambda r: (r["name"], r.get("piece", -1))):
-            fh.write(json.dumps(r, sort_keys=True) + "\n")
+        fh.write(text)
     os.replace(tmp, path)
 
 
+def _write_jsonl_last(path: str, rows: list[dict]) -> None:
+    """Write ``rows`` as JSON lines, which appear all at once."""
+    ordered = sorted(rows, key=lambda r: (r["name"], r.get("piece", -1)))
+    write_whole(path, "".join(json.dumps(r, sort_keys=True) + "\n" for r in ordered))
+
+
 JOINED_SCHEMA = ("name string, dtype string, n_items bigint, data_bytes bigint, header_bytes bigint, "
                  "file_bytes bigint, data_sha256 string")
 

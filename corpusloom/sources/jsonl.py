@@ -17,6 +17,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from corpusloom.functions import jsonline
 from corpusloom.operators import shards
@@ -147,14 +148,24 @@ def _path_key(path: str) -> str:
 
 def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: str = "text string",
                split: str = "train") -> DataFrame:
-    """Read given JSON-lines files under ``schema`` into one split, with ``file`` (as given) and ``line``."""
+    """Read given JSON-lines files under ``schema`` into one split, with ``file`` (as given) and ``line``.
+
+    Strings take numbers as written and other values as JSON; other types are
+    cast. A line that is not a JSON object fails the job.
+    """
     # the scan reports each file as a URI; map it back to the path as given (one row per given path),
     # comparing local files by absolute path and others by their decoded URI
     given = spark.createDataFrame([(_path_key(p), p) for p in paths], "_key string, file string")
     reader = spark.read.option("lineSep", "\n").text(list(paths))
     scanned_key = _decoded(F.regexp_replace(F.col("_file"), r"^file:(//)?", ""))
     lines = _numbered_lines(spark, reader).join(given, scanned_key == F.col("_key"), "left")
+    wanted = StructType.fromDDL(schema)
     parsed = lines.select(F.coalesce(F.col("file"), F.col("_file")).alias("file"), F.col("_line").alias("line"),
-                          F.from_json("value", schema, {"mode": "FAILFAST"}).alias("r"))
-    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
-    return parsed.select(F.lit(split).alias("split"), "file", "line", *[F.col(f"r.{f}").alias(f) for f in fields])
+                          jsonline.record_fields("value", wanted.names).alias("r"))
+
+    def typed(field: StructField) -> F.Column:
+        value = F.col("r")[field.name]
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        return (F.from_json(value, field.dataType, {"mode": "FAILFAST"}) if nested else value.cast(field.dataType)).alias(field.name)
+
+    return parsed.select(F.lit(split).alias("split"), "file", "line", *map(typed, wanted.fields))

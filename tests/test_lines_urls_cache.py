@@ -144,3 +144,26 @@ def test_gates_fail_before_downloading_or_writing(spark, tmp_path):
     write_manifests(links.manifest_lines(unique_b), str(out))
     assert (out / "processed_links_b").read_text() == (
         "https://h/x/g_02/l_0/s_5.jsonl.zst g_02_l_0_s_5.jsonl.zst\n")
+
+
+def test_json_values_stay_as_written(spark, tmp_path):
+    from corpusloom.sources import jsonl
+
+    # made up for the test: numbers that lose digits as doubles, and values that are very long
+    values = ["1.50", "1e5", "1E400", "9" * 5000, '"' + "x" * (21 << 20) + '"', "null", '[1.50,{"a":1E400}]', "true", '"é\\u00e9"']
+    path = tmp_path / "lines.jsonl"
+    path.write_text("".join(f'{{"text": {v}, "n": {i}}}\n' for i, v in enumerate(values)), encoding="utf-8")
+    rows = jsonl.read_jsonl(spark, [str(path)], "text string, n long").orderBy("line").collect()
+    assert [r["text"] for r in rows] == [*values[:4], "x" * (21 << 20), None, *values[6:8], "éé"]
+    assert [r["n"] for r in rows] == list(range(9))
+    path.write_text('{"text": "a"}\n[1]\n')
+    with pytest.raises(Exception, match="not a JSON object"):
+        jsonl.read_jsonl(spark, [str(path)]).collect()
+
+
+def test_long_integers_inside_lists_are_read(spark):
+    from corpusloom.functions import jsonline
+
+    digits = "7" * 5000
+    rows = spark.createDataFrame([(f'{{"text": [{digits}]}}',)], "line string").select(jsonline.object_text("line").alias("r"))
+    assert rows.first()["r"].asDict() == {"kind": "object", "text": f"[{digits}]"}

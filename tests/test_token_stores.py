@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from corpusloom.plans import store_reports
+from corpusloom.sources import commits
 
 
 @pytest.fixture()
@@ -43,6 +45,52 @@ def test_extended_stores_equal_those_built_in_one_go(spark, tables, tmp_path):
         got = sorted((r["store"], r["start"], r["ids"]) for r in store_reports.read_stores(spark, path, 4).collect())
         assert got == [("s", 0, [1, 2, 3, 4]), ("s", 4, [5, 6, 1, 2]), ("s", 8, [3, 4, 5]),
                        ("s/compact", 0, [1, 2, 3, 4]), ("s/compact", 4, [5])]
-    assert dict(spark.read.parquet(f"{whole}/compact").dtypes)["ids"] == "array<smallint>"
+    assert dict(spark.read.parquet(f"{whole}/extensions/*/compact").dtypes)["ids"] == "array<smallint>"
     with pytest.raises(ValueError, match="differs"):
         store_reports.check_stores(spark, whole, files.where("file_name = 'a'"))
+
+
+def _stored(spark, path):
+    return [(r["store"], r["start"], r["ids"]) for r in store_reports.read_stores(spark, path, 100).orderBy("store").collect()]
+
+
+WHOLE = [("s", 0, [1, 2, 3, 4, 5, 6, 1, 2, 3, 4, 5]), ("s/compact", 0, [1, 2, 3, 4, 5])]
+
+
+@pytest.mark.parametrize("writes", range(5))
+def test_an_append_that_stops_anywhere_can_be_repeated(spark, tables, tmp_path, monkeypatch, writes):
+    log, files = tables
+    path = str(tmp_path / "stores")
+    store_reports.extend_stores(log.where("at < timestamp'2026-03-04'"), files, path)
+    before, real, done = _stored(spark, path), DataFrameWriter.parquet, []
+
+    def stopping(self, target, *args, **kwargs):
+        if "extensions" in target:
+            if len(done) == writes:
+                raise KeyboardInterrupt
+            done.append(target)
+        return real(self, target, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        patch.setattr(commits.CommitLog, "add", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            store_reports.extend_stores(log, files, path)
+    assert len(done) == min(writes, 4) and _stored(spark, path) == before
+    store_reports.extend_stores(log, files, path)
+    assert _stored(spark, path) == WHOLE
+    assert [r["append_id"] for r in store_reports.read_rejections(spark, path).collect()] == ["4"]
+
+
+def test_a_writer_that_is_late_starts_again(spark, tables, tmp_path, monkeypatch):
+    log, files = tables
+    path, real = str(tmp_path / "stores"), commits.CommitLog.add
+
+    def overtaken(self, number, entry):
+        monkeypatch.setattr(commits.CommitLog, "add", real)
+        store_reports.extend_stores(log.where("at < timestamp'2026-03-05'"), files, path)
+        return real(self, number, entry)
+
+    monkeypatch.setattr(commits.CommitLog, "add", overtaken)
+    assert [r["append_id"] for r in store_reports.extend_stores(log, files, path).collect()] == ["5"]
+    assert _stored(spark, path) == WHOLE
