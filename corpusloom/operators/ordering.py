@@ -169,3 +169,19 @@ def rank_by(df: DataFrame, order_col: str, partition_by: Sequence[str] = (), pos
     """Exact 0-based rank of an integer ``order_col`` (unique within ``partition_by``)."""
     bucket = range_bucket(df, order_col, n_buckets)
     return prefix_scan(df, [order_col], bucket, partition_by, pos=pos)
+
+
+def largest_before(df: DataFrame, order: str, bucket: Column, partition_by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` of all earlier rows in ``order`` within ``partition_by``, null if there is none.
+
+    Two levels as in :func:`prefix_scan`: buckets of the order carry what was
+    largest before them, so no group is one task. Null values are passed over.
+    """
+    pb = list(partition_by)
+    keyed = df.withColumn("_bkt", bucket)
+    earlier = Window.partitionBy(*pb).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carried = keyed.groupBy(*pb, "_bkt").agg(F.max(value).alias("_top")).select(
+        *pb, "_bkt", F.max("_top").over(earlier).alias("_carried"))
+    inside = Window.partitionBy(*pb, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (keyed.withColumn("_inside", F.max(value).over(inside)).join(carried, [*pb, "_bkt"])
+            .withColumn(out, F.coalesce("_inside", "_carried")).drop("_bkt", "_inside", "_carried"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusloom.operators import sampling, shards
 from corpusloom.session import fresh_dir, read_table
-from corpusloom.sources import jsonl
+from corpusloom.sources import jsonl, seekable
 
 # Line status in DuckDB's JSON functions (see corpusloom.functions.jsonline).
 CLASSIFIED_LINES_SQL = r"""
@@ -144,3 +144,8 @@ def write_jsonl_shards(spark: SparkSession, root: str, compression: str = "none"
     """Text records written back as one JSON-lines file per source shard, in line order."""
     records = shards.text_records(_lines(spark, root))
     return jsonl.write_jsonl_shards(records, fresh_dir(spark, "jsonl-shards"), compression=compression)
+
+
+def write_seekable_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every shard rewritten as independent zstd frames of about a megabyte of text, with an index."""
+    return seekable.write_seekable_shards(read_table(spark, root, "shard_lines"), fresh_dir(spark, "seekable-shards"))

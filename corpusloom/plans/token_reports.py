@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusloom.operators import tokenfiles
+from corpusloom.operators import boundaries, tokenfiles
 from corpusloom.operators.segments import canonical_segments, split_at_grid
 from corpusloom.session import fresh_dir, read_table
 from corpusloom.sources.files import write_files
@@ -248,3 +248,11 @@ def write_token_bin(spark: SparkSession, root: str) -> DataFrame:
 def write_token_npy(spark: SparkSession, root: str) -> DataFrame:
     """Each token stream exported as standard NPY shards of 1,048,576 tokens."""
     return export_tokens(_files(spark, root), fresh_dir(spark, "token-npy"), header="npy")
+
+
+def recover_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document begins and ends in stored token files, from special ids; files left out are listed beside it."""
+    files, specs = _files(spark, root), read_table(spark, root, "tokenizer_specs")
+    path = fresh_dir(spark, "recovered-documents")
+    boundaries.files_left_out(files, specs).write.parquet(os.path.join(path, "left_out"))
+    return boundaries.recover_documents(files, specs, spark.read.parquet(os.path.join(path, "left_out")))

@@ -4,8 +4,9 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from corpusloom.plans import store_reports
+from corpusloom.plans import store_reports, store_versions
 from corpusloom.sources import commits
 
 
@@ -94,3 +95,34 @@ def test_a_writer_that_is_late_starts_again(spark, tables, tmp_path, monkeypatch
     monkeypatch.setattr(commits.CommitLog, "add", overtaken)
     assert [r["append_id"] for r in store_reports.extend_stores(log, files, path).collect()] == ["5"]
     assert _stored(spark, path) == WHOLE
+
+
+def test_versions_name_the_attempts_that_won(spark, tables, tmp_path):
+    _, files = tables
+    path, day = str(tmp_path / "stores"), lambda d: dt.datetime(2026, 3, d)
+    rows = [("1", "s", "a", "started", 1), ("1", "s", "a", "started", 2), ("1", "s", "a", "committed", 3), ("1", "s", "a", "started", 4),
+            ("2", "s", "b", "committed", 5), ("3", "s", "c", "started", 6), ("1", "s", "b", "started", 2)]
+    log = spark.createDataFrame([(i, s, f, 5, state, day(d)) for i, s, f, state, d in rows],
+                                "append_id string, store string, file_name string, n_tokens long, state string, at timestamp")
+    attempts = store_versions.attempts_of(log)
+    assert {(r["append_id"], r["file_name"], r["started_at"].day) for r in attempts.where("wins").collect()} == {("1", "a", 2), ("2", "b", 5)}
+    assert attempts.count() == 6 == attempts.select("attempt").distinct().count()
+
+    store_versions.write_attempts(attempts, files, path)
+    assert store_versions.versions(spark, path).count() == 0
+    n_files = store_versions.unnamed_files(spark, path).count()
+    sizes = spark.createDataFrame([("a", 5), ("b", 1)], "file_name string, n_tokens long")
+    won = attempts.where("wins").join(sizes, "file_name").select(
+        "store", "append_id", "attempt", F.when(F.col("append_id") == "1", F.lit(day(3))).otherwise(F.lit(day(5))).alias("committed_at"), "n_tokens")
+    store_versions.publish(won.where("append_id = '1'"), path)
+    for _ in range(2):  # what is published already changes nothing
+        store_versions.publish(won, path)
+
+    def read(version):
+        return [i for r in store_versions.read_version(spark, path, "s", version).orderBy("start").collect() for i in r["ids"]]
+
+    assert [read(v) for v in (0, 1, 2, None)] == [[], [1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5, 6]]
+    found = store_versions.versions(spark, path).orderBy("version").select("version", "append_id", "start", "total_tokens").collect()
+    assert list(map(tuple, found)) == [(1, "1", 0, 5), (2, "2", 5, 6)]
+    named = store_versions.versions(spark, path).select(F.explode("files")).count()
+    assert store_versions.unnamed_files(spark, path).count() == n_files - named > 0
