@@ -2,14 +2,16 @@
 
 A byte-level BPE first cuts a text into pieces (words with the space before
 them, numbers, punctuation) and then encodes each piece by itself. So a piece
-that has been seen before need not be encoded again: its ids are looked up.
+that has been seen before need not be encoded again: its ids are looked up. Most
+texts are only split at spaces, and whole words are looked up.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark import SparkFiles
@@ -26,11 +28,37 @@ _LETTER, _NUMBER = "A-Za-z\\xaa\\xb5\\xba\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u024f", "
 _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^\\s{_LETTER}{_NUMBER}]+"
                      "|\\s+(?!\\S)|\\s+")
 
-# Pieces remembered by a worker; beyond it the memory starts anew.
-REMEMBERED = 1_000_000
+# Words that a worker remembers, and as many again from before: those asked for since then stay.
+REMEMBERED = 500_000
 
-# Characters of texts that are cut before their new pieces are encoded together.
-TOGETHER = 500_000
+# White space with a space in it can be cut in two ways, depending on what follows. Texts with such places
+# are cut into pieces at once; in all others, a word with the space before it is always cut alike.
+_SPACES = ("  ", " \n", " \t", " \r")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in the vocabulary: itself if it can be printed, else one from 256 on."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: 256 + n for n, b in enumerate(others)}
+
+
+class _Memory(dict):
+    """Ids by string, found by ``encode`` when they are first asked for, with room for so many."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.before = encode, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.before = dict(self)
+            self.clear()
+        ids = self.before.get(key)
+        if ids is None:
+            ids = self.encode(key)
+        self[key] = ids
+        return ids
 
 
 class PieceEncoder:
@@ -47,41 +75,36 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)")
-        self.known: dict[str, bytes] = {}
-        self.line_break = self._whole("\n")[0]
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in one go, a line break between them, and remember each one's ids."""
-        blank = [p for p in pieces if p.isspace()]
-        self.known.update((p, self._whole(p).tobytes()) for p in blank)
-        words = [p for p in pieces if not p.isspace()]
-        ids = self._whole("\n".join(words) + "\n")
-        ends = np.flatnonzero(ids == self.line_break) * 4
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = raw[start:end]
-            start = end + 4
+        self.tokenize, self.letters = self.tokenizer.model.tokenize, _byte_letters()
+        self.space = chr(self.letters[32])
+        self.pieces = _Memory(self._piece)
+        self.words = _Memory(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        # of the printed ASCII characters, only the space has a letter of its own
+        plain = piece.isascii() and piece.isprintable()
+        letters = piece.replace(" ", self.space) if plain else piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """What stands between two spaces, together with the space before it."""
+        pieces = _PIECES.findall(" " + word)
+        if len(pieces) == 1:
+            return self._piece(pieces[0])
+        return b"".join([self.words[p[1:]] if p[0] == " " and len(p) > 1 else self.pieces[p] for p in pieces])
+
+    def _ids(self, text: str) -> bytes:
+        if not _KNOWN.fullmatch(text) or self.added.search(text):
+            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+        if text.endswith(" ") or any(s in text for s in _SPACES):
+            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+        first, *words = text.split(" ")
+        return b"".join([*map(self.pieces.__getitem__, _PIECES.findall(first)), *map(self.words.__getitem__, words)])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text, one after another; none for null and empty texts."""
-        at = 0
-        while at < len(texts):
-            group, size = [], 0
-            while at < len(texts) and size < TOGETHER:
-                group.append(texts[at] or "")
-                size += len(group[-1])
-                at += 1
-            cut = [_PIECES.findall(t) if _KNOWN.fullmatch(t) and not self.added.search(t) else None for t in group]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = set().union(*filter(None, cut)).difference(self.known)
-            if new:
-                self._learn(list(new))
-            for text, pieces in zip(group, cut):
-                yield self._whole(text).tobytes() if pieces is None else b"".join(map(self.known.__getitem__, pieces))
+        for text in texts:
+            yield self._ids(text) if text else b""
 
 
 _LOADED: dict[str, PieceEncoder] = {}
