@@ -8,6 +8,8 @@ removes both before anything is counted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,15 +138,29 @@ def file_streams(token_files: DataFrame) -> DataFrame:
         F.sum("over").cast("long").alias("n_over_int16"))
 
 
+def with_copies(token_files: DataFrame) -> DataFrame:
+    """Non-empty segments (``tokenizer, ids``) with ``copies``, how often each is stored.
+
+    Copies are found by hash, so only keys are grouped. The few segments that have
+    some are joined back, which leaves the arrays where they are read while these
+    are few enough to send to all tasks.
+    """
+    key = ["file_name", "start", "n_ids", "_h1", "_h2"]
+    keyed = token_files.where(F.size("ids") > 0).select(
+        "file_name", "start", "tokenizer", "ids", F.size("ids").alias("n_ids"), F.xxhash64("ids").alias("_h1"), F.hash("ids").alias("_h2"))
+    repeated = keyed.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
+    return keyed.join(repeated, key, "left").select("tokenizer", "ids", F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
 def id_frequencies(token_files: DataFrame) -> DataFrame:
     """Occurrences of every id per tokenizer over the clean streams.
 
     Ids are exploded and counted in the same stage, so only per-task
     partial counts (bounded by the vocabulary) are shuffled, never tokens.
     """
-    clean = clean_segments(token_files)
-    return (clean.select("tokenizer", F.explode("ids").alias("id"))
-            .groupBy("tokenizer", "id").agg(F.count(F.lit(1)).alias("n")))
+    return (with_copies(token_files).select("tokenizer", "copies", F.explode("ids").alias("id"))
+            .groupBy("tokenizer", "id", "copies").agg(F.count("*").alias("n"))
+            .groupBy("tokenizer", "id").agg(F.sum(F.expr("n div copies")).alias("n")))
 
 
 def top_ids(token_files: DataFrame, k: int = 20) -> DataFrame:
@@ -158,18 +174,59 @@ def top_ids(token_files: DataFrame, k: int = 20) -> DataFrame:
                                                    F.col("n").cast("long"), "share")
 
 
-def heavy_hitters(token_files: DataFrame, min_share: float = 0.01, slack: float = 0.05) -> DataFrame:
-    """Ids whose share of their tokenizer's tokens is at least about ``min_share``.
+def _sketch(counters: int):
+    """Task function: at most ``counters`` ids of each tokenizer with counts, the tokens seen, and how much a count may lack.
 
-    Counting is one pass with map-side partial counts; memory per task is
-    bounded by the vocabulary. Ids are reported from ``min_share * (1 -
-    slack / 2)`` up, so every id at ``min_share`` is reported and none far
-    below it.
+    Whenever there are more ids than counters, all counts are lowered until enough
+    of them reach zero. What was taken off in all is the most that any count lacks.
+    Everything that it uses is inside it, so workers need no copy of this package.
     """
-    freq = id_frequencies(token_files)
-    totals = Window.partitionBy("tokenizer")
-    shares = freq.withColumn("share", F.col("n") / F.sum("n").over(totals))
-    return shares.where(F.col("share") >= F.lit(min_share * (1 - slack / 2))).select("tokenizer", "id", "share")
+    import pyarrow as pa
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        held: dict[str, list] = {}
+        for batch in batches:
+            ids, copies = batch.column("ids"), batch.column("copies").to_numpy()
+            at, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+            weights = np.repeat(1 / copies, np.diff(at))
+            names = np.array(batch.column("tokenizer").to_pylist(), dtype=object)
+            for name in set(names):
+                own = np.repeat(names == name, np.diff(at))
+                known, counts, total, lowered = held.get(name, (np.empty(0, np.int64), np.empty(0), 0.0, 0.0))
+                both, where = np.unique(np.append(known, values[at[0]:at[-1]][own]), return_inverse=True)
+                counts = np.bincount(where, np.append(counts, weights[own]), len(both))
+                if len(both) > counters:
+                    cut = np.partition(counts, -counters - 1)[-counters - 1]
+                    both, counts, lowered = both[counts > cut], counts[counts > cut] - cut, lowered + cut
+                held[name] = [both, counts, total + weights[own].sum(), lowered]
+        for name, (known, counts, total, lowered) in held.items():
+            # the row without an id carries the totals
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name] * (len(known) + 1), pa.string()), pa.array([*known.tolist(), None], pa.int32()),
+                pa.array([*counts.tolist(), total]), pa.array([0.0] * len(known) + [lowered])], ["tokenizer", "id", "n", "lacks"])
+
+    return sketch
+
+
+def heavy_hitters(token_files: DataFrame, min_share: float = 0.01, slack: float = 0.05, counters: int = 8192) -> DataFrame:
+    """Ids whose share of their tokenizer's tokens is at least about ``min_share``, with an estimate of it.
+
+    Every task keeps ``counters`` counts for each tokenizer, whatever the size of the
+    vocabulary and the data, and only these are added up. A share is at most
+    ``1 / counters`` too low. Ids are reported from ``min_share * (1 - slack / 2)`` up, so
+    every id at ``min_share`` is reported and none far below it.
+    """
+    if 1 / counters > min_share * slack / 4:
+        raise ValueError(f"{counters} counters are too few for shares of {min_share} within {slack}")
+    found = with_copies(token_files).mapInArrow(_sketch(counters), "tokenizer string, id int, n double, lacks double")
+    summed = found.groupBy("tokenizer", "id").agg(F.sum("n").alias("n"), F.sum("lacks").alias("lacks"))
+    totals = summed.where("id is null").select("tokenizer", F.col("n").alias("total"), F.col("lacks").alias("lacking"))
+    # a count lacks between nothing and all that was taken off
+    share = (F.col("n") + F.col("lacking") / 2) / F.col("total")
+    return (summed.where("id is not null").join(totals, "tokenizer").withColumn("share", share)
+            .where(F.col("share") >= min_share * (1 - slack / 2)).select("tokenizer", "id", "share"))
 
 
 def compact_refusals(token_files: DataFrame) -> DataFrame:
