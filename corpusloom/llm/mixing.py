@@ -6,15 +6,19 @@ of weight ``w`` owes its block number ``k`` between places ``k / w`` and
 At every place the released block with the earliest deadline comes next. So after
 any number of blocks each source is less than one block off its share.
 
-With weights in whole parts of a period the order repeats after each period.
-One period is worked out; the place of any block follows from it by arithmetic,
-whatever the number of documents. When a source has no more blocks, the others
+Weights are whole parts of a period, after which the order repeats. One period is
+worked out; the place of any block follows from it by arithmetic, whatever the
+number of documents. When a source has no more blocks, the others
 share its weight in proportion. Nothing is left out or repeated.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from fractions import Fraction
+from heapq import heappop, heappush
+from math import gcd, lcm
 
 import numpy as np
 import pyarrow as pa
@@ -24,64 +28,92 @@ from pyspark.sql import functions as F
 from corpusloom.operators.ordering import hash_bucket, hex_digits_for, prefix_scan, seeded_key
 
 
-def parts_of_period(weights: dict[str | None, float], period: int) -> dict[str | None, int]:
-    """Weights as whole parts that add up to ``period``, each at least one."""
-    total = sum(weights.values())
-    exact = {s: w * (period - len(weights)) / total for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    missing = period - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:missing]:
-        parts[s] += 1
-    return parts
+# Places of the longest order that is worked out before it repeats.
+LONGEST_PERIOD = 1_000_000
 
+# Weights that follow from the sources' sizes are parts of about so many.
+AUTOMATIC_PARTS = 1_000
 
-def one_period(parts: dict[str | None, int]) -> list[str | None]:
-    """The source of each place of a period, earliest deadline first among released blocks."""
-    period, taken, order = sum(parts.values()), dict.fromkeys(parts, 0), []
-    for place in range(period):
-        due = min((s for s, k in taken.items() if k < parts[s] and k * period // parts[s] <= place),
-                  key=lambda s: (-(-(taken[s] + 1) * period // parts[s]), str(s)))
-        taken[due] += 1
-        order.append(due)
-    return order
 
+def whole_parts(weights: dict[str | None, float | str | Fraction]) -> dict[str | None, int]:
+    """Weights in the proportions that they are written in, as the smallest whole numbers.
 
-def plan_mix(blocks: dict[str | None, int], weights: dict[str | None, float], period: int = 1000) -> dict:
-    """For each source its stretches ``(first block, first place, period, places in a period)``.
-
-    A stretch lasts until some source has no more blocks. ``period`` grows with
-    the number of sources, so that weights stay exact to a few percent.
+    Only weights that have no common unit within :data:`LONGEST_PERIOD` places are
+    rounded, to parts of that many places, each at least one.
+    """
+    exact = {s: w if isinstance(w, Fraction) else Fraction(str(w)) for s, w in weights.items()}
+    if min(exact.values(), default=1) <= 0:
+        raise ValueError("weights must be above zero")
+    unit = lcm(*[w.denominator for w in exact.values()])
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    common = gcd(*parts.values()) or 1
+    parts = {s: n // common for s, n in parts.items()}
+    total = sum(parts.values())
+    return parts if total <= LONGEST_PERIOD else {s: max(1, round(n * LONGEST_PERIOD / total)) for s, n in parts.items()}
+
+
+def one_period(parts: dict[str | None, int], length: int) -> dict[str | None, list[int]]:
+    """The places of each source's blocks in a period, or in its first ``length`` places.
+
+    Blocks wait for their release, and of those released the one with the earliest
+    deadline comes next; equal deadlines go by name.
+    """
+    period, places = sum(parts.values()), {s: [] for s in parts}
+    names = sorted(parts, key=lambda s: (s is not None, s or ""))
+    waiting = [(0, i) for i in range(len(names))]
+    released: list[tuple[int, int]] = []
+    for place in range(min(period, length)):
+        while waiting and waiting[0][0] <= place:
+            i = heappop(waiting)[1]
+            part = parts[names[i]]
+            heappush(released, (-(-(len(places[names[i]]) + 1) * period // part), i))
+        i = heappop(released)[1]
+        own = places[names[i]]
+        own.append(place)
+        if len(own) < parts[names[i]]:
+            heappush(waiting, (len(own) * period // parts[names[i]], i))
+    return places
+
+
+def plan_mix(blocks: dict[str | None, int], weights: dict[str | None, float | str | Fraction]) -> dict:
+    """For each source its stretches ``(first block, first place, period, places in a period, blocks in a period)``.
+
+    A stretch ends with the last block of some source; the others then share its
+    weight in proportion. After any number of a stretch's blocks, each source is
+    less than one block off its share of them.
     """
     left, done = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0)
     plan: dict = {s: [] for s in blocks}
-    base = 0
+    base, parts = 0, whole_parts(weights)
     while left:
-        parts = parts_of_period({s: weights[s] for s in left}, max(period, 20 * len(left)))
-        order = one_period(parts)
-        places = {s: [] for s in left}
-        for place, s in enumerate(order):
-            places[s].append(place)
-        whole = min(left[s] // parts[s] for s in left)
-        rest = {s: left[s] - whole * parts[s] for s in left}
-        # the last period ends at the first place for which its source has no block
-        end = min(places[s][n] for s, n in rest.items() if n < parts[s])
+        common = gcd(*[parts[s] for s in left])
+        own = {s: parts[s] // common for s in left}
+        period = sum(own.values())
+        places = one_period(own, sum(left.values()))
+
+        def place_of(s: str | None, block: int) -> int:
+            turn, part = divmod(block, own[s])
+            return turn * period + places[s][part] if part < len(places[s]) else sum(blocks.values())
+
+        end = min(place_of(s, n - 1) for s, n in left.items()) + 1
         for s in left:
-            plan[s].append((done[s], base, len(order), places[s]))
-            taken = whole * parts[s] + sum(p < end for p in places[s])
+            plan[s].append((done[s], base, period, places[s], own[s]))
+            taken = end // period * own[s] + bisect_left(places[s], end % period)
             done[s] += taken
             left[s] -= taken
-        base += whole * len(order) + end
+        base += end
         left = {s: n for s, n in left.items() if n}
     return plan
 
 
 def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.7,
-                block_rows: int = 16, seed: int = 2357) -> DataFrame:
+                block_rows: int = 16, seed: int = 2357, rest: float | str = 1) -> DataFrame:
     """Place of every document in the mix: ``(doc_id, source, n, block, place, row)``.
 
     ``weights`` names every source's target weight; without it, weights are the
     sources' numbers of documents to the power ``exponent``, which gives small
-    sources more than their share. A source that ``weights`` leaves out comes last.
+    sources more than their share. Weights are taken as they are written, 0.1 as a tenth.
+    A source that ``weights`` leaves out has the weight ``rest``.
     ``place`` orders blocks over the whole mix, ``row`` orders documents within a
     block of ``block_rows``. ``n`` counts rows that share an id and source; they
     have one place. A null source is a source like others.
@@ -89,10 +121,11 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
     ids = docs.groupBy(F.col("source").cast("string").alias("source"), "doc_id").count().withColumnRenamed("count", "n")
     sizes = {r["source"]: r["n"] for r in docs.groupBy(F.col("source").cast("string").alias("source"))
              .agg(F.count("*").alias("n")).collect()}
-    given = weights or {s: n ** exponent for s, n in sizes.items()}
-    least = min(given.values(), default=1.0)
+    if weights is None:
+        powers = {s: n ** exponent for s, n in sizes.items()}
+        weights = {s: max(1, round(AUTOMATIC_PARTS * x / sum(powers.values()))) for s, x in powers.items()}
     plan = plan_mix({s: -(-n // block_rows) for s, n in sizes.items()},
-                    {s: given.get(s, least * 1e-6) for s in sizes})
+                    {s: weights.get(s, rest) for s in sizes} if sizes else {})
     stretches = {s: (np.array([x[0] for x in plan[s]]), plan[s]) for s in plan}
 
     def locate(source: pa.Array, block: pa.Array) -> pa.Array:
@@ -105,15 +138,15 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
             first, known = stretches[name]
             at = np.searchsorted(first, block[own], side="right") - 1
             for i in np.unique(at):
-                start, base, period, places = known[i]
+                start, base, period, places, parts = known[i]
                 rows = own[at == i]
-                turn, part = np.divmod(block[rows] - start, len(places))
+                turn, part = np.divmod(block[rows] - start, parts)
                 out[rows] = base + turn * period + np.array(places)[part]
         return pa.array(out)
 
     locate.__annotations__ = {"source": pa.Array, "block": pa.Array, "return": pa.Array}
     digits = hex_digits_for(max(sizes.values(), default=0))
-    ranked = prefix_scan(ids.withColumn("_key", seeded_key(seed, "mix", F.coalesce("doc_id", F.lit(-1)))),
+    ranked = prefix_scan(ids.withColumn("_key", seeded_key(seed, "split", F.coalesce("doc_id", F.lit(-1)))),
                          ["_key", "doc_id"], hash_bucket("_key", digits), ["source"], pos=None, sum_of="n", start="_rank")
     block = F.floor(F.col("_rank") / block_rows).cast("long")
     return ranked.select("doc_id", "source", "n", block.alias("block"),
@@ -134,12 +167,13 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     return placed.repartitionByRange("_place", "_row").sortWithinPartitions("_place", "_row").select("_all.*")
 
 
-def stored_positions(docs: DataFrame) -> DataFrame:
-    """Add ``position``, the number of rows before each row, file after file, to a table read from Parquet files.
+def stored_positions(docs: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``columns`` of a table read from Parquet files, and as ``name`` the number of rows before each, file after file.
 
     Only the number of rows of each file comes to the driver.
     """
-    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    placed = docs.select(F.struct(*columns).alias("_row"), F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_index"))
 
     def written(path: str) -> tuple[int, str]:
         part = re.search(r"part-(\d+)[^/]*$", path)
@@ -150,4 +184,4 @@ def stored_positions(docs: DataFrame) -> DataFrame:
         bases.append((path, before))
         before += counts[path]
     bases = docs.sparkSession.createDataFrame(bases, "_file string, _base long")
-    return placed.join(F.broadcast(bases), "_file").select(*docs.columns, (F.col("_base") + F.col("_index")).alias("position"))
+    return placed.join(bases, "_file").select("_row.*", (F.col("_base") + F.col("_index")).alias(name))

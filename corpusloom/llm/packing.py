@@ -46,14 +46,14 @@ STRETCH_ROWS = 1_000
 PARTS = 16
 
 
-def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 1024, order: str | None = None) -> DataFrame:
     """Encode every document, append ``end_id`` and cut what is longer than ``capacity``.
 
     All pieces but the first are full, so a document leaves one shorter piece.
-    Null text counts as empty: its document is the end id alone. A column
-    ``position`` (long) goes on to the pieces.
+    Null text counts as empty: its document is the end id alone. The column that
+    ``order`` names (long) goes on to the pieces as ``position``.
     """
-    more = ["position"] if "position" in docs.columns else []
+    more = ["position"] if order else []
     name = send_vocabulary(docs.sparkSession, vocabulary)
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -75,7 +75,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 10
             yield pa.record_batch([*(pa.array(c, k) for c, k in zip(columns, kinds)), *carried],
                                   names=["doc_id", "piece", "start", "length", "ids_crc32", *more])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", *more).mapInArrow(
+    place = [F.col(order).alias("position")] if order else []
+    return docs.select(F.col("doc_id").cast("long"), "text", *place).mapInArrow(
         cut, ", ".join([PIECE_SCHEMA, *(f"{c} long" for c in more)]))
 
 
@@ -117,13 +118,41 @@ def _configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> lis
     return [(ways[:, i].astype(int), int(n + 1e-6)) for i, n in enumerate(amount) if int(n + 1e-6)]
 
 
-def plan_packing(histogram: dict[int, int], capacity: int = 1024, groups: int = 48, small: int | None = None,
-                 spare: int = 1) -> list[tuple[int, list[int]]]:
+def _substitute(way: np.ndarray, times: int, stock: list[list[int]], counts: dict[int, int], capacity: int) -> Iterator[tuple[int, list[int]]]:
+    """Runs of sequences filled as a configuration says, with the lengths of actual pieces.
+
+    Each place takes the longest piece left of its group. The last one takes what
+    fits best into the room that is really left, which may be a longer piece, so
+    rounding up costs nothing. ``counts`` is lowered by what is used.
+    """
+    places = [i for i, k in enumerate(way) for _ in range(k)]
+    while times:
+        used: dict[int, int] = defaultdict(int)
+        for i in places[:-1]:
+            found = next((x for x in stock[i] if counts[x] > used.get(x, 0)), None)
+            if found is None:
+                return
+            used[found] += 1
+        room = capacity - sum(x * n for x, n in used.items())
+        last = next((x for x in range(room, stock[places[-1]][-1] - 1, -1) if counts.get(x, 0) > used.get(x, 0)), None)
+        if last is None:
+            return
+        used[last] += 1
+        same = min(times, *(counts[x] // n for x, n in used.items()))
+        for x, n in used.items():
+            counts[x] -= n * same
+        times -= same
+        yield same, [x for x, n in used.items() for _ in range(n)]
+
+
+def plan_packing(histogram: dict[int, int], capacity: int = 1024, groups: int = 48,
+                 small: int | None = None) -> list[tuple[int, list[int]]]:
     """Runs ``(sequences, lengths in each)`` that hold every piece of ``histogram`` (length: pieces).
 
-    ``small`` is the longest length that is not grouped (default: a quarter of
-    the capacity). Sequences filled by the program are kept if at most ``spare``
-    places stay free once real lengths are in; best fit packs the rest anew.
+    Lengths above ``small`` (default: a quarter of the capacity) are rounded up within
+    groups of equally many pieces, and a linear program says how sequences are
+    filled with these few sizes. Actual pieces take the places. What is left over,
+    and all small pieces, then goes where it fits best.
     """
     small = capacity // 4 if small is None else small
     runs: list[tuple[int, list[int]]] = []
@@ -131,60 +160,20 @@ def plan_packing(histogram: dict[int, int], capacity: int = 1024, groups: int =
     if full := left.pop(capacity, 0):
         runs.append((full, [capacity]))
 
-    # groups with equally many pieces, longest first: each a list of [length, pieces]
-    large = [(length, left.pop(length)) for length in sorted(left, reverse=True) if length > small]
-    share, grouped = -(-sum(n for _, n in large) // groups) or 1, [[]]
-    for length, n in large:
-        while n:
-            if sum(m for _, m in grouped[-1]) == share:
-                grouped.append([])
-            take = min(n, share - sum(m for _, m in grouped[-1]))
-            grouped[-1].append([length, take])
-            n -= take
+    # the size of a group is its longest length; a length across groups counts for its middle piece's
+    large = sorted((x for x in left if x > small), reverse=True)
+    share, before, by_size = -(-sum(left[x] for x in large) // groups) or 1, 0, defaultdict(list)
+    for length in large:
+        by_size[(before + left[length] // 2) // share].append(length)
+        before += left[length]
     open_runs: list[tuple[int, list[int]]] = []
     if large:
-        # groups of one length are one size
-        by_size: dict[int, list[list[int]]] = defaultdict(list)
-        for g in grouped:
-            by_size[g[0][0]] += g
-        sizes = np.array(list(by_size))
-        stock = [by_size[s] for s in sizes]
-        counts = np.array([sum(n for _, n in g) for g in stock], dtype=float)
-        for way, times in _configurations(sizes, counts, capacity):
-            places = [i for i, k in enumerate(way) for _ in range(k)]
-            while times and all(stock[i] for i in places):
-                # the longest pieces left of each group, for as many sequences as they last
-                heads, need = [], defaultdict(int)
-                for i in places:
-                    need[i] += 1
-                same = min(times, *(stock[i][0][1] // k for i, k in need.items()))
-                if same:
-                    heads = [stock[i][0][0] for i in places]
-                    for i, k in need.items():
-                        stock[i][0][1] -= k * same
-                else:  # one sequence across the end of a length
-                    if any(sum(n for _, n in stock[i]) < k for i, k in need.items()):
-                        break
-                    same = 1
-                    for i in places:
-                        while not stock[i][0][1]:
-                            stock[i].pop(0)
-                        heads.append(stock[i][0][0])
-                        stock[i][0][1] -= 1
-                for i in need:
-                    while stock[i] and not stock[i][0][1]:
-                        stock[i].pop(0)
-                open_runs.append((same, heads))
-                times -= same
-        for g in stock:
-            for length, n in g:
-                left[length] = left.get(length, 0) + n
-        # where real lengths leave more room than that, their places are given up again
-        for times, lengths in open_runs:
-            if sum(lengths) < capacity - spare:
-                for length in lengths:
-                    left[length] = left.get(length, 0) + times
-        open_runs = [run for run in open_runs if sum(run[1]) >= capacity - spare]
+        stock = list(by_size.values())
+        sizes = np.array([lengths[0] for lengths in stock])
+        counts = np.array([sum(left[x] for x in lengths) for lengths in stock], dtype=float)
+        # configurations of the longest pieces first, while there is most to choose from
+        planned = sorted(_configurations(sizes, counts, capacity), key=lambda c: -sizes[np.flatnonzero(c[0])].max())
+        open_runs = [run for way, times in planned for run in _substitute(way, times, stock, left, capacity)]
 
     # best fit, longest first, on runs of sequences by the room that they have left
     rooms: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
@@ -302,15 +291,15 @@ def pack_in_order(pieces: DataFrame, capacity: int = 1024, stretch_rows: int = S
     return located.join(numbered.drop("_middle"), "_sequence").select(*pieces.columns, "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = 1024, order: str | None = None) -> DataFrame:
     """Pack all documents: one row for each piece with its place.
 
     ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``: ``start``
     counts the document's ids before the piece; ``ids_crc32`` is over the
     piece's ids as little-endian unsigned 32-bit integers. Rows that repeat an
     id or have none are documents of their own. An empty table gives no rows.
-    With a column ``position``, sequences keep to the order of documents that it gives.
+    With ``order``, sequences keep to the order of documents that this column gives.
     """
-    pieces = staged(cut_pieces(docs, vocabulary, end_id, capacity), "pieces")
-    packed = pack_in_order(pieces, capacity).drop("position") if "position" in pieces.columns else pack(pieces, capacity)
+    pieces = staged(cut_pieces(docs, vocabulary, end_id, capacity, order), "pieces")
+    packed = pack_in_order(pieces, capacity).drop("position") if order else pack(pieces, capacity)
     return packed.withColumn("length", F.col("length").cast("long"))

@@ -92,3 +92,13 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     counts = [secret_scan.of_rule(n).alias(f"n_{rule.kind}") for n, rule in enumerate(secret_scan.BASE_RULES)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.written(base), 256).alias("base_sha256"),
                         secret_scan.written(F.col("secrets")).alias("spans"))
+
+
+# Weights of the sources that are mixed by fixed targets; every other source has the weight 1.
+SOURCE_WEIGHTS = {"src0": "5", "src1": "2", "src2": "0.01"}
+
+
+def weighted_source_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's position when sources are mixed by fixed weights, one document at a time."""
+    placed = mixing.mixed_order(read_table(spark, root, "documents"), SOURCE_WEIGHTS, block_rows=1)
+    return placed.select("doc_id", "source", F.col("place").alias("pos"))

@@ -66,6 +66,8 @@ def plan_overflow(rows: list[int], owners: list[int], capacity: list[int]) -> li
                     waiting.appendleft((cell, first))
             if turn == 0 and over[at] < rows[at]:
                 waiting.append((at, over[at]))
+    if waiting:
+        raise ValueError(f"no shard has room for the rows of {len(waiting)} cells")
     return plan
 
 
@@ -85,7 +87,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, virtual_nodes: int = 128,
                               F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), crc)), F.lit(2 ** RING_BITS))
                               .alias("place")), "ring")
     total = rows.count()
-    bits = max(12, (total // ROWS_PER_CELL).bit_length())
+    # cells are much smaller than the stretches between nodes, so that every shard owns some
+    bits = max(12, (total // ROWS_PER_CELL).bit_length(), (4 * shards * virtual_nodes).bit_length())
     rows = rows.withColumn("cell", F.shiftright("place", RING_BITS - bits).cast("int"))
     counts = [0] * 2 ** bits
     for cell, n in rows.groupBy("cell").count().collect():

@@ -31,6 +31,9 @@ from corpusloom.session import ship_package
 BLOCK_DOCUMENTS = 4096
 QUERY_BYTES = 4_000_000
 
+# Documents whose blocks one task searches.
+DOCUMENTS_PER_TASK = 10_000
+
 COUNTED = "doc_id long, n_terms long, terms array<int>, tfs array<int>"
 BLOCKS = "m long, docs array<long>, terms array<int>, tfs array<int>, ends array<int>, members array<int>"
 
@@ -233,5 +236,7 @@ def _rank_group(docs: DataFrame, items: DataFrame, k: int) -> DataFrame | None:
     weights = np.zeros(len(vocabulary), np.int64)
     for term, df in pairs.groupBy("pair.terms").agg(F.sum("pair.n")).toLocalIterator():
         weights[term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1)))
+    # small strata take as long as large ones, so tasks get blocks of all kinds
+    blocks = blocks.repartition(1 + n_docs // DOCUMENTS_PER_TASK)
     queries = [(item, np.array(sorted(vocabulary[t] for t in terms), np.int64)) for item, terms in wanted.items() if terms]
     return search_blocks(blocks, queries, weights, impact, k)

@@ -7,9 +7,11 @@ import random
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from corpusloom.llm import byte_language, factor_quality, mixing, quality_rules, ring_shards, simhash
@@ -140,20 +142,33 @@ def test_shards_are_even_and_few_rows_move(spark):
     assert ring_shards.shard_documents(docs.where("false"), 7).count() == 0
 
 
-def test_mix_is_less_than_a_block_off():
-    blocks, weights = {"a": 900, "b": 150, None: 40}, {"a": 5.0, "b": 2.0, None: 1.0}
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_is_less_than_a_block_off_the_exact_weights(seed):
+    rng = random.Random(seed)
+    names = [None, "a", "b", "c", "d", "e"][:2 + seed]
+    blocks = {s: rng.choice([0, 1, 40, 3000]) for s in names} | {"a": 9000}
+    weights = {s: rng.choice([5, 2, "0.01", 1, 0.9999, 7.25]) for s in names}
     plan, at = mixing.plan_mix(blocks, weights), {}
     for source, stretches in plan.items():
         for block in range(blocks[source]):
-            first, base, period, places = [s for s in stretches if s[0] <= block][-1]
-            turn, part = divmod(block - first, len(places))
+            first, base, period, places, parts = [s for s in stretches if s[0] <= block][-1]
+            turn, part = divmod(block - first, parts)
             at[base + turn * period + places[part]] = source
     assert sorted(at) == list(range(sum(blocks.values())))
-    shares = {s: len(x[0][3]) / x[0][2] for s, x in plan.items()}
-    seen = Counter()
-    for place in range(min(x[1][1] for x in plan.values() if len(x) > 1)):
-        seen[at[place]] += 1
-        assert all(abs(seen[s] - share * (place + 1)) < 1 for s, share in shares.items())
+    left, given, exact = dict(blocks), Counter(), {s: Fraction(str(w)) for s, w in weights.items()}
+    active = [s for s in left if left[s]]
+    for place in range(len(at)):
+        given[at[place]] += 1
+        left[at[place]] -= 1
+        total = sum(exact[s] for s in active)
+        assert all(abs(given[s] - given.total() * exact[s] / total) < 1 for s in active)
+        if not left[at[place]]:  # the others share its weight from here on
+            active, given = [s for s in left if left[s]], Counter()
+
+
+def test_many_shards_lose_no_rows(spark):
+    placed = ring_shards.shard_documents(spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text")), 1000)
+    assert [r["count"] for r in placed.groupBy("shard").count().collect()] == [20] * 1000
 
 
 def test_mix_keeps_all_rows(docs):

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpusloom.llm import host_text, mixing, packing, small_world, token_files
 from corpusloom.llm.shared import staged
@@ -88,6 +89,17 @@ def test_plan_holds_every_piece(lengths):
         assert sum(n for n, _ in runs) <= 1.01 * sum(lengths) / 1024
 
 
+def test_most_sequences_are_filled_as_planned(monkeypatch):
+    planned = []
+    fill = packing._substitute
+    monkeypatch.setattr(packing, "_substitute", lambda *a: [planned.append(run[0]) or run for run in fill(*a)])
+    rng = random.Random(2)
+    lengths = Counter(min(1023, int(rng.lognormvariate(5.8, 0.6)) + 1) for _ in range(20_000))
+    runs = packing.plan_packing(lengths)
+    assert sum(planned) > 0.7 * sum(n for n, _ in runs)
+    assert sum(n for n, _ in runs) <= 1.005 * sum(x * n for x, n in lengths.items()) / 1024
+
+
 def test_packed_documents_fill_sequences_without_gaps(docs, vocabulary, expected):
     rows = packing.pack_documents(docs, vocabulary).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -116,11 +128,11 @@ def test_packed_sequences_keep_the_mix_of_sources(spark, vocabulary):
     rows = [(i, "word " * rng.randint(20, 700), "rare" if i % 10 == 0 else "hot") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = staged(mixing.mix(docs, weights={"hot": 1.0, "rare": 1.0}, block_rows=4), "test-mix")
-    placed = mixing.stored_positions(mixed)
-    order = {r["doc_id"]: r["position"] for r in placed.select("doc_id", "position").collect()}
+    placed = mixing.stored_positions(mixed.withColumn("position", F.lit("x")), ["doc_id", "text"], "place")
+    order = {r["doc_id"]: r["place"] for r in placed.select("doc_id", "place").collect()}
     assert sorted(order.values()) == list(range(3000))
     # both sources have half of the mix until the 300 rare documents are used up, after a fifth of it
-    cut = staged(packing.cut_pieces(placed, vocabulary, 2), "test-pieces")
+    cut = staged(packing.cut_pieces(placed, vocabulary, 2, order="place"), "test-pieces")
     pieces = packing.pack_in_order(cut, stretch_rows=600).collect()
     last, tokens = max(r["sequence_id"] for r in pieces), Counter()
     for r in pieces:
