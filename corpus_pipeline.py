@@ -36,7 +36,8 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encode documents and pack them into sequences of 1,024 tokens, in the order in which they are stored."""
-    return packing.pack_documents(mixing.stored_positions(docs), queries.vocabulary(), queries.END_ID, 1024)
+    placed = mixing.stored_positions(docs, ["doc_id", "text"], "position")
+    return packing.pack_documents(placed, queries.vocabulary(), queries.END_ID, 1024, order="position")
 
 
 STAGES = [
