@@ -187,7 +187,8 @@ def test_marked_parts_leave_the_article():
     <div class="share-box">Share <div>me</div></div><form>Mail</form><aside>More</aside> five
     <section id="comments"><p>First!</p></section></article><div class="ad">Buy</div><footer>&copy; x</footer>"""
     found, outside = host_text.split_page(page)
-    assert found == [(-1, "Title One & two three four"), (-1, "five")]
+    assert {place for place, _ in found} == {-1}
+    assert [text for _, text in found] == ["Title", "One & two", "three", "four", "five"]
     assert outside == "Menu Share me Mail More First! Buy © x".split()
 
 
@@ -201,3 +202,31 @@ def test_repeated_runs_of_a_host_go(spark):
     got = Counter((r["page_id"], r["text"], r["n_chars"]) for r in host_text.main_text(pages).collect())
     want = [(1, "First story about a fox."), (2, "Second tale of the hen house."), (3, terms), (3, terms), (4, ""), (5, ""), (6, terms)]
     assert got == Counter((i, t, len(t)) for i, t in want)
+
+
+def texts_of(spark, rows):
+    pages = spark.createDataFrame([(i, f"http://h.x/{i}", html) for i, html in enumerate(rows)], "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in host_text.main_text(pages).collect()}
+
+
+def test_marks_are_hints_only(spark):
+    story = "A fox ran over the hill and met a hen that was not afraid."
+    pages = [f"<div>{story}</div>", f"<div><p>{story}</p></div>",  # the same story twice, without an article
+             f'<div class="has-sidebar"><p>Two {story}</p></div>', f'<div class="widget"><p>Three {story}</p></div>',
+             f'<article><header class="entry-header"><h1>Title</h1></header><p>{story}</p></article>',
+             f'<div><p>Five of {story}</p></div><section id="comments"><article>First!</article><article class="comment">No.</article></section>',
+             f'<div><p>Six of {story}</p></div><article class="comment">Me too.</article>']
+    found = texts_of(spark, pages[:2])
+    assert found == {0: story, 1: story}
+    apart = [texts_of(spark, [page])[0] for page in pages[2:]]
+    assert apart == [f"Two {story}", f"Three {story}", f"Title {story}", f"Five of {story}", f"Six of {story}"]
+
+
+def test_notices_inside_articles_go_and_shared_passages_stay(spark):
+    # made up for the test: a notice in all articles, and a passage in half of them
+    notice, passage = "We use small files to remember you on this site.", "This passage stands in many stories of the same author here."
+    stories = [f"Story {i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(12)]
+    pages = [f"<article><div>{notice}</div><p>{s}</p>" + f"<p>{passage}</p>" * (i % 2) + "</article>" for i, s in enumerate(stories)]
+    pages += [f"<article><p>{notice}</p></article>"]
+    want = {i: f"{s} {passage}" if i % 2 else s for i, s in enumerate(stories)} | {12: notice}
+    assert texts_of(spark, pages) == want
