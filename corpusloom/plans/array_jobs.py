@@ -7,6 +7,7 @@ that holds them.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusloom.operators import splits
-from corpusloom.operators.ordering import prefix_scan, width_bucket
+from corpusloom.operators.ordering import prefix_scan, rank_by, width_bucket
 from corpusloom.operators.pieces import piece_ids, piece_text
 from corpusloom.operators.ranges import cut_at_grid
 from corpusloom.plans import prepare
 from corpusloom.plans.corpus_jobs import tokenize_offsets_real, web_documents
 from corpusloom.session import fresh_dir, read_table
-from corpusloom.sources import arrays, jsonl
+from corpusloom.sources import arrays, corpus, jsonl
+from corpusloom.sources.files import write_whole
 
 CHUNK_TOKENS = 2048
 
@@ -77,6 +79,36 @@ def jsonl_to_arrays(spark: SparkSession, paths: Sequence[str], piece_vocab: Data
     return records_to_arrays(records, piece_vocab, ["file", "line"], path, **ratios)
 
 
+def prepare_configuration(spark: SparkSession, folder: str, config: str, piece_vocab: DataFrame, path: str, id_col: str,
+                          val_ratio: float = 0.0005, seed: int = 2357) -> DataFrame:
+    """Prepare one configuration of a stored data set: one array for each split under ``path/arrays``.
+
+    Splits stay as they ship, in ``id_col`` order. If no validation ships, a part of ``train`` is
+    held out, and both are then in a seeded order; it is also the test split where
+    none ships. Rows without text are set aside under ``path/without_text``. Without training
+    rows, ``path/left_out.json`` says so and there are no arrays and no rows. Returns
+    ``id_col``, ``split``, ``start`` and ``len``.
+    """
+    rows = corpus.load_corpus(spark, folder, config, f"{id_col} long, text string")
+    rows.where("text is null").select(id_col, "split").write.parquet(os.path.join(path, "without_text"))
+    encoded = encode_records(rows.where("text is not null"), piece_vocab, [id_col], os.path.join(path, "encoded"))
+    lengths = encoded.select(id_col, "_doc_key", "split", "len")
+    counts = dict(map(tuple, lengths.groupBy("split").count().collect()))
+    train, ships = counts.get("train", 0), "validation" in counts
+    if train <= (0 if ships else splits.holdout_size(val_ratio, train)):
+        write_whole(os.path.join(path, "left_out.json"), json.dumps({"configuration": config, "reason": "no rows to train on"}))
+        return spark.createDataFrame([], f"{id_col} long, split string, start long, len long")
+    if ships:
+        ordered = rank_by(lengths, id_col, ["split"])
+    else:
+        held = splits.split_holdout(lengths.where("split = 'train'").drop("split"), id_col, val_ratio, seed)
+        ordered = held.unionByName(rank_by(lengths.where("split != 'train'"), id_col, ["split"]))
+    prepare.lay_out(ordered).write.parquet(os.path.join(path, "documents"))
+    placed = spark.read.parquet(os.path.join(path, "documents"))
+    write_split_arrays(encoded, placed, os.path.join(path, "arrays"), None if "test" in counts else {"test": "validation"})
+    return placed.select(id_col, "split", "start", "len")
+
+
 def decoded_documents(spark: SparkSession, path: str, documents: DataFrame, piece_vocab: DataFrame,
                       keys: Sequence[str]) -> DataFrame:
     """The texts of documents (``keys, split, start, len``), decoded from the arrays under ``path``."""

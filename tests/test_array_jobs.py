@@ -13,6 +13,7 @@ from corpusloom.operators.pieces import PieceVocabulary
 from corpusloom.plans import array_jobs
 from corpusloom.plans.corpus_jobs import web_documents
 from corpusloom.session import read_table
+from corpusloom.sources import corpus
 
 TEXTS = ["one text", "", " leading  spaces ", "tab\tline\nbreak\r\n", "<s> and </s>", "卞 \U0001f600 é", "one text", "12.50", None,
          "long " * 9000] + [f"text number {i}" for i in range(40)]
@@ -69,3 +70,25 @@ def test_chunks_are_tiled_by_documents(spark, sf_small):
         at[r["split"]] = place + r["n"]
     placed = array_jobs.tokenize_offsets_real(spark, sf_small).collect()
     assert seen == {(r["split"], r["shard"], r["line_no"]): r["len"] for r in placed}
+
+
+def test_configurations_are_loaded_by_name_and_prepared_alone(spark, sf_small, tmp_path):
+    vocab, books = read_table(spark, sf_small, "piece_vocab"), tmp_path / "books"
+    made = {"new": {"train": range(40)}, "shipped": {"train": range(5, 0, -1), "validation": [9, 8], "test": [7]}, "small": {"train": [1]},
+            "none": {"validation": [1]}}
+    for name, parts in made.items():
+        for split, ids in parts.items():
+            (books / name).mkdir(parents=True, exist_ok=True)
+            (books / name / f"{split}.jsonl").write_text("".join(
+                json.dumps({"id": i, "text": None if i == 3 else f"book {i} " * i}) + "\n" for i in ids))
+    found = {name: array_jobs.prepare_configuration(spark, str(books), name, vocab, str(tmp_path / "out" / name), "id").collect() for name in made}
+    order = {name: [(r["split"], r["id"]) for r in sorted(rows, key=lambda r: (r["split"], r["start"]))] for name, rows in found.items()}
+    assert order["shipped"] == [("test", 7), *[("train", i) for i in (1, 2, 4, 5)], ("validation", 8), ("validation", 9)]
+    assert sorted(i for _, i in order["new"]) == [i for i in range(40) if i != 3] and [s for s, _ in order["new"]].count("validation") == 1
+    assert order["small"] == order["none"] == [] and (tmp_path / "out" / "small" / "left_out.json").exists()
+    assert set(json.load(open(tmp_path / "out" / "new" / "arrays" / "splits.json"))) == {"train", "validation", "test"}
+    assert [r["id"] for r in spark.read.parquet(str(tmp_path / "out" / "new" / "without_text")).collect()] == [3]
+    with pytest.raises(corpus.CorpusError, match="no configuration 'New'"):
+        corpus.load_corpus(spark, str(books), "New")
+    spark.createDataFrame([("train", "x", 1)], "split string, text string, n int").createOrReplaceTempView("stored_corpus")
+    assert corpus.load_corpus(spark, "stored_corpus").collect() == [("train", "x")]
