@@ -6,8 +6,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusloom.llm import stratified_search
+from corpusloom.llm.shared import staged
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
@@ -76,3 +78,8 @@ def test_empty_tables(spark):
     for docs, items in ((some.where("false"), asked), (some, asked.where("false"))):
         found = stratified_search.rank_documents(docs, items)
         assert found.count() == 0 and found.columns == ["item_id", "rank", "doc_id", "score"]
+
+
+def test_files_of_a_staged_table_can_be_limited(spark):
+    table = staged(spark.range(0, 40, 1, 1), "limited", 16)
+    assert sorted(r["count"] for r in table.groupBy(F.input_file_name()).count().collect()) == [8, 16, 16]
