@@ -24,6 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpusloom.functions.batches import arrow_function
+
 OK = "ok"
 NULL_TEXT = "null_text"
 BAD_STATUSES = ("bad_json", "not_object", "missing_text", "bad_type")
@@ -147,5 +149,4 @@ def _reader(fields: list[str], mode: str):
         found = list(zip(*(read(line, scan) for line in lines.to_pylist()))) or [[] for _ in names]
         return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in found], names=names)
 
-    parse.__annotations__ = {"lines": pa.Array, "return": pa.Array}
-    return F.arrow_udf(parse, "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">")
+    return arrow_function(parse, "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">", once=mode == "typed")
