@@ -216,17 +216,21 @@ def token_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concat_tokens(spark: SparkSession, root: str, batch_docs: int = BATCH_DOCS) -> DataFrame:
-    """Ids of consecutive batches of 1,000 documents joined in order, with each batch's offsets."""
-    docs = _documents(spark, root).select("doc_id", "text")
-    ranked = rank_by(docs, "doc_id", pos="pos")
-    batched = (ranked.select((F.floor(F.col("pos") / batch_docs)).cast("long").alias("batch"), "pos", "text")
-               .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("_d"))
-               .select("batch", tokens.byte_encode_joined(F.transform("_d", lambda d: d["text"]))
-                       .alias("input_ids"))
-               .withColumn("len", F.size("input_ids").cast("long")))
-    placed = prefix_scan(batched, ["batch"], width_bucket("batch", 4096), (), pos=None, sum_of="len",
-                         start="start")
-    return placed.select("batch", "input_ids", "len", "start", (F.col("start") + F.col("len")).alias("len_offset"))
+    """Ids of consecutive batches of 1,000 documents joined in order, with each batch's offsets.
+
+    Offsets are worked out on the lengths of documents. Ids are built last, where
+    the texts of a batch already lie together, and are not moved again.
+    """
+    docs = _documents(spark, root)
+    batch = F.floor(F.col("pos") / batch_docs).cast("long").alias("batch")
+    lengths = rank_by(docs.select("doc_id", byte_encoded_length("text").alias("len")), "doc_id", pos="pos")
+    placed = prefix_scan(lengths.groupBy(batch).agg(F.sum("len").alias("len")), ["batch"], width_bucket("batch", 4096), (),
+                         pos=None, sum_of="len", start="start")
+    texts = (rank_by(docs.select("doc_id", "text"), "doc_id", pos="pos").select(batch, "pos", "text")
+             .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("_d")))
+    return texts.join(placed, "batch").select(
+        "batch", tokens.byte_encode_joined(F.transform("_d", lambda d: d["text"])).alias("input_ids"), "len", "start",
+        (F.col("start") + F.col("len")).alias("len_offset"))
 
 
 def export_document_shards(spark: SparkSession, root: str) -> DataFrame:
