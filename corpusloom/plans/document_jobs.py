@@ -221,12 +221,13 @@ def concat_tokens(spark: SparkSession, root: str, batch_docs: int = BATCH_DOCS)
     Offsets are worked out on the lengths of documents. Ids are built last, where
     the texts of a batch already lie together, and are not moved again.
     """
-    docs = _documents(spark, root)
+    # where an id repeats, the hash puts lengths and texts in the same order
+    docs = _documents(spark, root).select("doc_id", "text", F.xxhash64("text").alias("_hash"))
     batch = F.floor(F.col("pos") / batch_docs).cast("long").alias("batch")
-    lengths = rank_by(docs.select("doc_id", byte_encoded_length("text").alias("len")), "doc_id", pos="pos")
+    lengths = rank_by(docs.select("doc_id", "_hash", byte_encoded_length("text").alias("len")), "doc_id", ties=["_hash"])
     placed = prefix_scan(lengths.groupBy(batch).agg(F.sum("len").alias("len")), ["batch"], width_bucket("batch", 4096), (),
                          pos=None, sum_of="len", start="start")
-    texts = (rank_by(docs.select("doc_id", "text"), "doc_id", pos="pos").select(batch, "pos", "text")
+    texts = (rank_by(docs, "doc_id", ties=["_hash"]).select(batch, "pos", "text")
              .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("_d")))
     return texts.join(placed, "batch").select(
         "batch", tokens.byte_encode_joined(F.transform("_d", lambda d: d["text"])).alias("input_ids"), "len", "start",
