@@ -25,8 +25,8 @@ from corpusloom.sources.files import write_files
 
 SHARD_SUFFIX = ".jsonl.zst"
 
-# Line numbers per piece when a shard's text file is written by several tasks.
-LINES_PER_PIECE = 1 << 20
+# Line numbers per piece when a shard's text file is written by several tasks: about 80 MB of web text.
+LINES_PER_PIECE = 1 << 15
 TEXT_SUFFIX = ".jsonl"
 
 
