@@ -51,6 +51,9 @@ MANIFEST_NAME = "manifest.jsonl"
 PIECES_DIR = ".pieces"
 PIECES_LIST = ".pieces.jsonl"
 
+# Bytes of text that a writing task turns into lines at a time.
+WRITE_BYTES = 1 << 20
+
 # Little-endian NumPy type codes of the stored id types.
 DTYPE_CODES = {"uint16": "<u2", "int16": "<i2", "int32": "<i4"}
 ITEM_SIZES = {"uint16": 2, "int16": 2, "int32": 4}
@@ -155,9 +158,10 @@ class FilesWriter(DataSourceArrowWriter):
                             current.write_header(npy_header(current.dtype, totals[start]))
                 piece = data.slice(start, end - start)
                 if self.payload == "text":
-                    lines = piece.to_pylist()
-                    blob = "".join(f"{line}\n" for line in lines).encode("utf-8")
-                    current.write(blob, len(lines))
+                    rows = max(1, len(piece) * WRITE_BYTES // max(1, piece.nbytes))
+                    for at in range(0, len(piece), rows):
+                        lines = piece.slice(at, rows).to_pylist()
+                        current.write("".join(f"{line}\n" for line in lines).encode("utf-8"), len(lines))
                 else:
                     values = np.asarray(piece.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
                     fits = np.iinfo(DTYPE_CODES[current.dtype])
