@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 
 
-def arrow_function(convert: Callable, returns: str, once: bool = False):
+def arrow_function(convert: Callable, returns: str):
     """Column function that applies ``convert``, from an Arrow array to one of equal length, to slices of each batch.
 
-    With ``once``, Spark never copies the call into a filter on its result, which would
-    run it twice for each row. Workers need this package only if ``convert`` does.
+    Workers need this package only if ``convert`` does.
     """
     import pyarrow as pa
 
@@ -31,5 +30,4 @@ def arrow_function(convert: Callable, returns: str, once: bool = False):
                 yield convert(values.slice(start, rows))
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    function = F.arrow_udf(run, returns)
-    return function.asNondeterministic() if once else function
+    return F.arrow_udf(run, returns)

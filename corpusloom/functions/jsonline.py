@@ -149,4 +149,4 @@ def _reader(fields: list[str], mode: str):
         found = list(zip(*(read(line, scan) for line in lines.to_pylist()))) or [[] for _ in names]
         return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in found], names=names)
 
-    return arrow_function(parse, "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">", once=mode == "typed")
+    return arrow_function(parse, "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">")
