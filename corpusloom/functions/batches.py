@@ -1,16 +1,20 @@
 """Arrow functions whose Python memory stays the same however large the batches are.
 
-Spark hands a column over in batches of up to 10,000 rows or 64 MB. As Python
-objects, such a batch can take ten times its size. Functions made here see a
-megabyte of a batch at a time and hand each result on before the next one.
+Spark hands a column over in batches of up to 10,000 rows or 64 MB, and a worker
+holds two of them. As Python objects, a batch can take ten times its size. Functions made
+here get batches of a few megabytes, see one megabyte at a time and hand each
+result on before the next one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from corpusloom.session import limit_batches
+
 SLICE_BYTES = 1 << 20
 
 
@@ -21,6 +25,7 @@ def arrow_function(convert: Callable, returns: str):
     """
     import pyarrow as pa
 
+    limit_batches(SparkSession.active())
     size = SLICE_BYTES
 
     def run(batches):
@@ -31,3 +36,12 @@ def arrow_function(convert: Callable, returns: str):
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returns)
+
+
+def computed_once(values: Column) -> Column:
+    """``values`` as a column that filters may use without computing it again.
+
+    Spark copies an expression into a filter on its result, so a Python function would run
+    twice, in two workers for each task. It never moves a filter below a generated row.
+    """
+    return F.explode(F.array(values))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusloom.functions import jsonline
+from corpusloom.functions.batches import computed_once
 
 
 def classify(shard_lines: DataFrame) -> DataFrame:
     """Add ``status`` and ``text`` to every raw line."""
-    rec = jsonline.line_record("line")
-    return shard_lines.withColumn("_rec", rec).select(
+    return shard_lines.select("*", computed_once(jsonline.line_record("line")).alias("_rec")).select(
         "*", F.col("_rec.status").alias("status"), F.col("_rec.text").alias("text")).drop("_rec")
 
 
