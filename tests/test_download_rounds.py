@@ -1,6 +1,7 @@
 """Draws of grid shards, and fetching that only accepts whole files."""
 
 import io
+from types import SimpleNamespace
 
 import pytest
 
@@ -51,3 +52,13 @@ def test_short_bodies_are_tried_again(monkeypatch, tmp_path, bodies, status, att
     got = fetch.fetch_one("http://h/x", str(tmp_path / "x"), retries=2, backoff=0)
     assert (got["status"], got["attempts"]) == (status, attempts)
     assert [p.name for p in tmp_path.iterdir()] == (["x"] if status == "ok" else [])
+
+
+def test_failed_copies_share_one_wait_before_a_round(monkeypatch, tmp_path):
+    waits = []
+    monkeypatch.setattr(fetch, "time", SimpleNamespace(sleep=waits.append))
+    (tmp_path / "there").write_bytes(b"abc")
+    sources = [(f"file://{tmp_path}/{name}", str(tmp_path / f"out-{name}")) for name in ("gone-1", "there", "gone-2", "gone-3")]
+    got = fetch.fetch_all(sources, retries=3)
+    assert [(r["status"], r["attempts"]) for r in got] == [("failed", 3), ("ok", 1), ("failed", 3), ("failed", 3)]
+    assert waits == [1.0, 2.0]
