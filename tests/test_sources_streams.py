@@ -77,6 +77,9 @@ def test_extraction_stream_survives_a_restart_without_loss_or_repeat(spark, tmp_
     assert got == expect
     bad = streams.read_extraction(spark, out, "quarantine").where(F.col("reason") == "bad_json").count()
     assert bad == 12
+    # each line was stored once, and only bad ones with their raw text
+    stored = streams.read_extraction(spark, out, "classified")
+    assert (stored.count(), stored.where("line is not null").count()) == (60, 12)
 
 
 def test_large_shards_are_written_in_pieces_and_joined_in_order(spark, tmp_path):
