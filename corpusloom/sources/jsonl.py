@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from corpusloom.functions import jsonline
+from corpusloom.functions.batches import computed_once
 from corpusloom.operators import shards
 from corpusloom.sources.files import write_files
 
@@ -124,7 +125,7 @@ def read_jsonl_zst(spark: SparkSession, folder: str, glob: str = "*" + SHARD_SUF
               .option("lineSep", "\n").text(folder))
     lines = _numbered_lines(spark, reader)
     rec = lines.select(_decoded(F.element_at(F.split("_file", "/"), -1)).alias("file"), F.col("_line").alias("line"),
-                       jsonline.object_text("value").alias("r"))
+                       computed_once(jsonline.object_text("value")).alias("r"))
     parsed = rec.select("file", "line", F.col("r.kind").alias("kind"), F.col("r.text").alias("text"))
     bad = parsed.where(F.col("kind") == "unparsed")
     if not lenient:
@@ -161,7 +162,7 @@ def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: str = "text st
     lines = _numbered_lines(spark, reader).join(given, scanned_key == F.col("_key"), "left")
     wanted = StructType.fromDDL(schema)
     parsed = lines.select(F.coalesce(F.col("file"), F.col("_file")).alias("file"), F.col("_line").alias("line"),
-                          jsonline.record_fields("value", wanted.names).alias("r"))
+                          computed_once(jsonline.record_fields("value", wanted.names)).alias("r"))
 
     def typed(field: StructField) -> F.Column:
         value = F.col("r")[field.name]
