@@ -43,7 +43,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     GreaterThanOrEqual, In, InputPartition, LessThan, LessThanOrEqual, WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from corpusloom.session import ship_package
+from corpusloom.session import limit_batches, ship_package
 
 MANIFEST_NAME = "manifest.jsonl"
 
@@ -328,6 +328,7 @@ class TokensDataSource(DataSource):
 def register(spark: SparkSession) -> None:
     """Make both formats available in ``spark``, and let it hand filters to them."""
     ship_package(spark)
+    limit_batches(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(FilesDataSource)
     spark.dataSource.register(TokensDataSource)
