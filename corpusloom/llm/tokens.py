@@ -3,7 +3,8 @@
 A byte-level BPE first cuts a text into pieces (words with the space before
 them, numbers, punctuation) and then encodes each piece by itself. So a piece
 that has been seen before need not be encoded again: its ids are looked up. Most
-texts are only split at spaces, and whole words are looked up.
+texts are only split at spaces, and whole words are looked up: a few megabytes of
+text at a time, so that a word is looked up once however often it is in them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,9 @@ _PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[
 # Words that a worker remembers, and as many again from before: those asked for since then stay.
 REMEMBERED = 500_000
 
+# Characters of the texts whose words are looked up together.
+TOGETHER = 1 << 21
+
 # White space with a space in it can be cut in two ways, depending on what follows. Texts with such places
 # are cut into pieces at once; in all others, a word with the space before it is always cut alike.
 _SPACES = ("  ", " \n", " \t", " \r")
@@ -88,23 +94,51 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         """What stands between two spaces, together with the space before it."""
+        if word.isascii() and word.isalpha():
+            return array("I", [t.id for t in self.tokenize(self.space + word)]).tobytes()
         pieces = _PIECES.findall(" " + word)
         if len(pieces) == 1:
             return self._piece(pieces[0])
         return b"".join([self.words[p[1:]] if p[0] == " " and len(p) > 1 else self.pieces[p] for p in pieces])
 
-    def _ids(self, text: str) -> bytes:
+    def _start(self, text: str) -> tuple[bytes, str | None]:
+        """Ids of the text up to its first space, and the words after that; of the whole text where words don't do."""
         if not _KNOWN.fullmatch(text) or self.added.search(text):
-            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            return np.array(ids, dtype="<u4").tobytes(), None
         if text.endswith(" ") or any(s in text for s in _SPACES):
-            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
-        first, *words = text.split(" ")
-        return b"".join([*map(self.pieces.__getitem__, _PIECES.findall(first)), *map(self.words.__getitem__, words)])
+            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text))), None
+        first, space, words = text.partition(" ")
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(first))), words if space else None
+
+    def _together(self, texts: list[str]) -> Iterator[bytes]:
+        starts, rests = zip(*map(self._start, texts))
+        words = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        known = [self.words[w] for w in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        # the ids of all different words in one array, from which those of each word are taken
+        sizes = np.array([len(ids) // 4 for ids in known], dtype=np.int64)
+        at = coded.indices.to_numpy()
+        lengths = sizes[at]
+        ends = np.cumsum(lengths)
+        shift = (np.cumsum(sizes) - sizes)[at] - (ends - lengths)
+        ids = np.frombuffer(b"".join(known), dtype="<u4")[np.arange(lengths.sum()) + np.repeat(shift, lengths)]
+        n_words = np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy())
+        borders = np.concatenate([[0], ends])[np.concatenate([[0], n_words])].tolist()
+        for start, begin, end in zip(starts, borders, borders[1:]):
+            yield start + ids[begin:end].tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text, one after another; none for null and empty texts."""
+        waiting, size = [], 0
         for text in texts:
-            yield self._ids(text) if text else b""
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size >= TOGETHER:
+                yield from self._together(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._together(waiting)
 
 
 _LOADED: dict[str, PieceEncoder] = {}

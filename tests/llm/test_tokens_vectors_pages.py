@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpusloom.llm import host_text, mixing, packing, small_world, token_files
+from corpusloom.llm import host_text, mixing, packing, small_world, token_files, tokens
 from corpusloom.llm.shared import staged
 from corpusloom.llm.tokens import PieceEncoder
 from corpusloom.session import fresh_dir
@@ -44,6 +44,28 @@ def test_pieces_give_the_ids_of_whole_texts(vocabulary, expected):
     assert [x + expected[0][-1:].tobytes() for x in got] == [x.tobytes() for x in expected.values()]
 
 
+def test_a_word_is_looked_up_once_for_many_texts(vocabulary):
+    pieces, asked = PieceEncoder(vocabulary), Counter()
+
+    class Counted(type(pieces.words)):
+        def __getitem__(self, word):
+            asked[word] += 1
+            return super().__getitem__(word)
+
+    pieces.words = Counted(pieces._word)
+    texts = [f"a shared word {i}" for i in range(50)]
+    want = [np.array(e.ids, dtype="<u4").tobytes() for e in pieces.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert list(pieces.encode(texts)) == want
+    assert asked["shared"] == asked["word"] == 1
+
+
+@pytest.mark.parametrize("size", [1, 20, 4000])
+def test_ids_do_not_depend_on_which_texts_are_looked_up_together(vocabulary, expected, monkeypatch, size):
+    monkeypatch.setattr(tokens, "TOGETHER", size)
+    assert [x + expected[0][-1:].tobytes() for x in PieceEncoder(vocabulary).encode(TEXTS)] == [x.tobytes() for x in expected.values()]
+    assert list(PieceEncoder(vocabulary).encode([])) == []
+
+
 def test_token_files_hold_all_ids(spark, docs, vocabulary, expected):
     path = fresh_dir(spark, "test-tokens")
     token_files.write_token_files(docs, path, vocabulary)
