jsonl_to_split_arrays: parse files once, and join ids with their places once

Symptom: The JSON-lines files were read and parsed twice, first for the list of records without text and then to encode the others. The ids were joined with their places twice, the first time only to add up each split, and the places were joined again after reading the arrays back.
Evidence: Over 0.06 GB of shard lines the job read 1,142,458 rows, shuffled 797 MB and had 34 exchanges and 5 sort-merge joins in its plans. The text scan ran 4 times, twice for each parse because lines are numbered.
Fix: All records are encoded in one pass, and those without text are listed from the encoded table. Split totals come from the small table of places. Documents are read back together with their place, so no join follows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 1230 s, shuffle 6.37 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 5.39 GB, longest task 40 -> 77 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 4280 -> 4348 s, shuffle 47.13 -> 36.44 GB, spill 0.55 -> 0.48 GB, read 54.40 -> 31.59 GB, longest task 57 -> 62 s, peak JVM execution memory of a task 1158 -> 1158 MB; with hot keys, at 1 GB of input CPU 1094 -> 1002 s, shuffle 6.37 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 5.39 GB, longest task 48 -> 46 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -33,35 +33,46 @@ def _key(keys: Sequence[str]) -> F.Column:
 
 
 def encode_records(records: DataFrame, piece_vocab: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-    """Encode ``text`` once into ``path``: ``keys``, their joint ``_doc_key``, other columns, ``ids`` and ``len``."""
+    """Encode ``text`` once into ``path``: ``keys``, their joint ``_doc_key``, other columns, ``ids`` and ``len``.
+
+    Where ``text`` is null, ``ids`` and ``len`` are null.
+    """
     others = [c for c in records.columns if c != "text"]
     records.select(*others, _key(keys), piece_ids("text", piece_vocab).alias("ids")).withColumn(
-        "len", F.size("ids").cast("long")).write.parquet(path)
+        "len", F.array_size("ids").cast("long")).write.parquet(path)
     return records.sparkSession.read.parquet(path)
 
 
+def set_aside_without_text(encoded: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """List the encoded records that had no text, by ``columns``, under ``path/without_text``; returns the others."""
+    encoded.where("len is null").select(*columns).write.parquet(os.path.join(path, "without_text"))
+    return encoded.where("len is not null")
+
+
 def write_split_arrays(encoded: DataFrame, placed: DataFrame, path: str, aliases: dict[str, str] | None = None) -> dict:
-    """Write the ids of ``encoded`` where ``placed`` (``_doc_key, split, start``) puts them; returns the list of splits."""
+    """Write the ids of ``encoded`` where ``placed`` (``_doc_key, split, start, len``) puts them; returns the list of splits."""
     rows = encoded.select("_doc_key", "ids").join(placed.select("_doc_key", "split", "start"), "_doc_key")
-    return arrays.write_arrays(rows.select("split", "start", "ids"), path, aliases=aliases)
+    # one row for each split, from the places alone
+    totals = dict(map(tuple, placed.groupBy("split").agg(F.max(F.col("start") + F.col("len"))).collect()))
+    return arrays.write_arrays(rows.select("split", "start", "ids"), path, aliases=aliases, totals=totals)
 
 
 def records_to_arrays(records: DataFrame, piece_vocab: DataFrame, keys: Sequence[str], path: str, val_ratio: float = 0.0005,
                       finetune_ratio: float | None = 0.167, seed: int = 2357) -> DataFrame:
     """Split, encode and write records (``keys``, ``text``) as one array for each split under ``path/arrays``.
 
-    Returns each record's ``split``, ``start``, ``len`` and the SHA-256 of its ids as read back from
+    Records without text are left out and listed under ``path/without_text``. Returns each record's ``split``, ``start``, ``len`` and the SHA-256 of its ids as read back from
     the arrays. ``test`` has the same array as ``validation`` and no rows of its own.
     """
     spark = records.sparkSession
-    encoded = encode_records(records, piece_vocab, keys, os.path.join(path, "encoded"))
+    encoded = set_aside_without_text(encode_records(records, piece_vocab, keys, os.path.join(path, "encoded")), keys, path)
     labelled = splits.split_holdout(encoded.select(*keys, "_doc_key", "len"), "_doc_key", val_ratio, seed, finetune_ratio)
     prepare.lay_out(labelled).write.parquet(os.path.join(path, "documents"))
     placed = spark.read.parquet(os.path.join(path, "documents"))
     write_split_arrays(encoded, placed, os.path.join(path, "arrays"), {"test": "validation"})
-    stored = arrays.read_documents(spark, os.path.join(path, "arrays"), placed, ["_doc_key"])
-    return (placed.join(stored.select("_doc_key", arrays.ids_sha256("ids").alias("sha256")), "_doc_key")
-            .select(*keys, "split", "start", "len", "sha256"))
+    place = [*keys, "split", "start", "len"]
+    stored = arrays.read_documents(spark, os.path.join(path, "arrays"), placed, place)
+    return stored.select(*place, arrays.ids_sha256("ids").alias("sha256"))
 
 
 def jsonl_to_arrays(spark: SparkSession, paths: Sequence[str], piece_vocab: DataFrame, path: str, **ratios) -> DataFrame:
@@ -74,9 +85,7 @@ def jsonl_to_arrays(spark: SparkSession, paths: Sequence[str], piece_vocab: Data
     if len({os.path.basename(p) for p in paths}) < len(paths):
         raise ValueError("two input files have the same name")
     read = jsonl.read_jsonl(spark, paths).withColumn("file", F.element_at(F.split("file", "/"), -1))
-    read.where("text is null").select("file", "line").write.parquet(os.path.join(path, "without_text"))
-    records = read.where("text is not null").select("file", "line", "text")
-    return records_to_arrays(records, piece_vocab, ["file", "line"], path, **ratios)
+    return records_to_arrays(read.select("file", "line", "text"), piece_vocab, ["file", "line"], path, **ratios)
 
 
 def prepare_configuration(spark: SparkSession, folder: str, config: str, piece_vocab: DataFrame, path: str, id_col: str,
@@ -90,8 +99,8 @@ def prepare_configuration(spark: SparkSession, folder: str, config: str, piece_v
     ``id_col``, ``split``, ``start`` and ``len``.
     """
     rows = corpus.load_corpus(spark, folder, config, f"{id_col} long, text string")
-    rows.where("text is null").select(id_col, "split").write.parquet(os.path.join(path, "without_text"))
-    encoded = encode_records(rows.where("text is not null"), piece_vocab, [id_col], os.path.join(path, "encoded"))
+    encoded = encode_records(rows, piece_vocab, [id_col], os.path.join(path, "encoded"))
+    encoded = set_aside_without_text(encoded, [id_col, "split"], path)
     lengths = encoded.select(id_col, "_doc_key", "split", "len")
     counts = dict(map(tuple, lengths.groupBy("split").count().collect()))
     train, ships = counts.get("train", 0), "validation" in counts

@@ -26,20 +26,23 @@ SPLITS_NAME = "splits.json"
 
 
 def write_arrays(placed: DataFrame, path: str, dtype: str = "uint16", aliases: dict[str, str] | None = None,
-                 array_ids: int = ARRAY_IDS) -> dict[str, dict]:
+                 array_ids: int = ARRAY_IDS, totals: dict[str, int] | None = None) -> dict[str, dict]:
     """Write every split of ``placed`` (``split, start, ids``) as NPY files under ``path``.
 
     ``start`` is where a document's ids begin in its split; the rows of a split tile its
     array. ``aliases`` names further splits that hold the same as another one. The
     list of splits with type and token total is written last, as ``splits.json``, and
-    returned. An id that ``dtype`` cannot hold stops the job.
+    returned. An id that ``dtype`` cannot hold stops the job. Callers that know every split's
+    number of ids give it as ``totals``; otherwise ``placed`` is computed once more to find it.
     """
+    if totals is None:
+        # one row for each split
+        ends = placed.groupBy("split").agg(F.max(F.col("start") + F.size("ids")).alias("total"))
+        totals = {r["split"]: r["total"] for r in ends.collect()}
     if aliases:
         names = F.array("split", *[F.when(F.col("split") == of, F.lit(alias)) for alias, of in aliases.items()])
         placed = placed.withColumn("split", F.explode(F.array_compact(names)))
-    # one row for each split
-    totals = placed.groupBy("split").agg(F.max(F.col("start") + F.size("ids")).alias("total"))
-    counts = {r["split"]: r["total"] for r in totals.collect()}
+    counts = totals | {alias: totals[of] for alias, of in (aliases or {}).items() if of in totals}
     left = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("split")] - F.col("part") * array_ids
     files = split_at_grid(placed, array_ids, ["split"], chunk_col="part").select(
         F.format_string("%s/%08d.npy", "split", "part").alias("name"), "at", F.col("piece").alias("data"),

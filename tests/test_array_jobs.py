@@ -9,11 +9,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from corpusloom.functions.batches import computed_once
 from corpusloom.operators.pieces import PieceVocabulary
 from corpusloom.plans import array_jobs
 from corpusloom.plans.corpus_jobs import web_documents
 from corpusloom.session import read_table
-from corpusloom.sources import corpus
+from corpusloom.sources import corpus, jsonl
 
 TEXTS = ["one text", "", " leading  spaces ", "tab\tline\nbreak\r\n", "<s> and </s>", "卞 \U0001f600 é", "one text", "12.50", None,
          "long " * 9000] + [f"text number {i}" for i in range(40)]
@@ -53,6 +56,43 @@ def test_json_lines_become_one_array_for_each_split(spark, sf_small, tmp_path):
         array_jobs.jsonl_to_arrays(spark, [paths[0], "other/a.jsonl"], vocab, out)
 
 
+def counted(spark, column, kind):
+    """``column`` as it is, and an accumulator of how often its rows were computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def same(value):
+        seen.add(1)
+        return value
+
+    return computed_once(F.udf(same, kind)(column)), seen
+
+
+def test_files_are_parsed_once_for_arrays_and_for_records_without_text(spark, sf_small, tmp_path, monkeypatch):
+    path, read, counts = tmp_path / "a.jsonl", jsonl.read_jsonl, []
+    path.write_text("".join(json.dumps({"text": t}) + "\n" for t in TEXTS))
+
+    def read_counted(*args):
+        text, seen = counted(spark, "text", "string")
+        counts.append(seen)
+        return read(*args).withColumn("text", text)
+
+    monkeypatch.setattr(jsonl, "read_jsonl", read_counted)
+    found = array_jobs.jsonl_to_arrays(spark, [str(path)], read_table(spark, sf_small, "piece_vocab"), str(tmp_path / "out"), val_ratio=0.1)
+    assert {r["line"] for r in found.collect()} == {i for i, t in enumerate(TEXTS) if t is not None}
+    assert [r["line"] for r in spark.read.parquet(str(tmp_path / "out" / "without_text")).collect()] == [8]
+    assert [c.value for c in counts] == [len(TEXTS)]
+
+
+def test_ids_are_read_once_to_write_arrays(spark, tmp_path):
+    docs = [("a", "train", 0, [1, 5, 2]), ("b", "train", 3, [1]), ("c", "validation", 0, [1, 7, 7, 2])]
+    rows = spark.createDataFrame(docs, "_doc_key string, split string, start long, ids array<int>").withColumn("len", F.size("ids"))
+    ids, seen = counted(spark, "ids", "array<int>")
+    listed = array_jobs.write_split_arrays(rows.select("_doc_key", ids.alias("ids")), rows.drop("ids"), str(tmp_path), {"test": "validation"})
+    assert {split: facts["n_tokens"] for split, facts in listed.items()} == {"train": 4, "validation": 4, "test": 4}
+    assert np.load(tmp_path / "train" / "00000000.npy").tolist() == [1, 5, 2, 1]
+    assert seen.value == len(docs)
+
+
 def test_texts_come_back_from_arrays(spark, sf_small):
     texts = {(r["shard"], r["line_no"]): r["text"] for r in web_documents(read_table(spark, sf_small, "shard_lines")).collect()}
     found = {(r["shard"], r["line_no"]): r["text"] for r in array_jobs.decode_split_arrays(spark, sf_small).collect()}
