prepare_corpus_stand_in: write ids once, where they are encoded, and lay out lengths only

Symptom: Preparing a corpus spilled to disk, and it needed more disk than four times its input.
Evidence: Over 0.10 GB of documents 458 MB had been shuffled, 215 MB spilled and 0.72 GB of disk used when the run was stopped at its disk limit, before its end. The windows that find each document's start, the range partitioning and the sort by split all carried the ids, which take four bytes for each byte of text. Up to 65,536 documents with their ids were held for one window.
Fix: A document is written to its split's segments in the task that encodes it. Starts are worked out from lengths and stored beside the segments, by stored row, and are joined when a corpus is loaded. Tasks keep a file open for each split instead of sorting by split. Corpora stored earlier can still be loaded.
Effect: at 1 GB of input CPU 893 -> 437 s, shuffle 7.57 -> 1.12 GB, spill 2.68 -> 0.00 GB, read 2.33 -> 1.01 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 740 -> 102 MB; at 6 GB of input CPU 3960 -> 1624 s, shuffle 46.10 -> 6.89 GB, spill 27.62 -> 0.00 GB, read 14.13 -> 6.12 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 1447 -> 203 MB; with hot keys, at 1 GB of input CPU 300 -> 225 s, shuffle 1.45 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.21 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 371 -> 38 MB.

@@ -50,12 +50,6 @@ def session_conf(spark: SparkSession, **conf: str) -> Iterator[None]:
                 spark.conf.set(k, v)
 
 
-# Rows that hold whole documents' token arrays (a book is 10^5 ids) are read
-# row by row: the vectorized reader buffers 4,096 rows of a column per batch,
-# which for such rows can reach gigabytes in one task.
-LARGE_ARRAY_READ = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
-
-
 # A Python worker holds the batch it works on and the one before it, so their size decides its memory.
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
