@@ -132,7 +132,8 @@ def decode_split_arrays(spark: SparkSession, root: str) -> DataFrame:
     space, are listed under ``differing/``.
     """
     path, vocab, keys = fresh_dir(spark, "split-arrays"), read_table(spark, root, "piece_vocab"), ["shard", "line_no"]
-    docs = web_documents(read_table(spark, root, "shard_lines"))
+    # texts are compared by hashes, taken while the lines are parsed
+    docs = web_documents(read_table(spark, root, "shard_lines")).withColumn("wanted", F.xxhash64(F.translate("text", "▁", " ")))
     encoded = encode_records(docs, vocab, keys, os.path.join(path, "encoded"))
     labelled = splits.split_holdout(encoded.select(*keys, "_doc_key", "len"), "_doc_key", val_ratio=0.05, seed=2357)
     prepare.lay_out(labelled).write.parquet(os.path.join(path, "documents"))
@@ -140,9 +141,7 @@ def decode_split_arrays(spark: SparkSession, root: str) -> DataFrame:
     write_split_arrays(encoded, placed, os.path.join(path, "arrays"))
     decoded_documents(spark, os.path.join(path, "arrays"), placed, vocab, keys).write.parquet(os.path.join(path, "texts"))
     texts = spark.read.parquet(os.path.join(path, "texts"))
-    # only hashes of the texts are compared
-    wanted = docs.select(*keys, F.xxhash64(F.translate("text", "▁", " ")).alias("wanted"))
-    (texts.select(*keys, "split", F.xxhash64("text").alias("found")).join(wanted, keys, "full")
+    (texts.select(*keys, "split", F.xxhash64("text").alias("found")).join(encoded.select(*keys, "wanted"), keys, "full")
      .where(~F.col("found").eqNullSafe(F.col("wanted"))).select(*keys, "split").write.parquet(os.path.join(path, "differing")))
     return texts
 

@@ -99,6 +99,26 @@ def test_texts_come_back_from_arrays(spark, sf_small):
     assert found == {k: t.replace("▁", " ") for k, t in texts.items()}
 
 
+def test_lines_are_parsed_once_to_find_texts_that_come_back_different(spark, sf_small, tmp_path, monkeypatch):
+    decoded, counts = array_jobs.decoded_documents, []
+
+    def documents(lines):
+        text, seen = counted(spark, "text", "string")
+        counts.append(seen)
+        return web_documents(lines).withColumn("text", text)
+
+    def damaged(*args):
+        return decoded(*args).withColumn("text", F.when(F.col("line_no") == 3, "another text").otherwise(F.col("text")))
+
+    monkeypatch.setattr(array_jobs, "web_documents", documents)
+    monkeypatch.setattr(array_jobs, "decoded_documents", damaged)
+    monkeypatch.setattr(array_jobs, "fresh_dir", lambda *_: str(tmp_path))
+    texts = array_jobs.decode_split_arrays(spark, sf_small).collect()
+    differing = spark.read.parquet(str(tmp_path / "differing")).collect()
+    assert sorted(map(tuple, differing)) == sorted((r["shard"], r["line_no"], r["split"]) for r in texts if r["line_no"] == 3) != []
+    assert [c.value for c in counts] == [len(texts)]
+
+
 def test_chunks_are_tiled_by_documents(spark, sf_small):
     rows = sorted(array_jobs.chunk_documents(spark, sf_small).collect(), key=lambda r: (r["split"], r["chunk"], r["chunk_from"]))
     at, seen = {}, defaultdict(int)
